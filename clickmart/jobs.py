@@ -17,6 +17,18 @@ from clickmart import config
 from clickmart.operators import checks, facts, refresh
 from clickmart.operators.staging import as_view, stage_events
 from clickmart.operators.storage import write_table
+from clickmart.plans import (
+    approx,
+    audits,
+    customers,
+    journeys,
+    models,
+    products,
+    profiles,
+    revenue,
+    series,
+    traffic,
+)
 from clickmart.plans import reports
 from clickmart.sources.readers import read_table
 
@@ -136,7 +148,7 @@ def daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "kpi_avg_order_value": reports.kpi_avg_order_value(daily),
         "kpi_bounced": reports.kpi_bounced(daily),
     }
-    series = {
+    charts = {
         "top_items": reports.top_items(stored["fct_items"]),
         "funnel_report": reports.funnel_report(stored["fct_funnel"]),
         "revenue_by_date": reports.revenue_by_date(daily),
@@ -149,7 +161,7 @@ def daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
             df.select(F.lit(name).alias("result"), F.lit(1).cast("long").alias("rows"),
                       F.col(df.columns[0]).cast("string").alias("value"))
         )
-    for name, df in series.items():
+    for name, df in charts.items():
         out = out.unionByName(
             df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("result"), "rows", F.lit(None).cast("string").alias("value")
@@ -224,3 +236,296 @@ def visits_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.conversion_by_date(Inputs(spark, data_dir).daily)
+
+
+# Audits ----------------------------------------------------------------------
+
+
+def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_event_audit(Inputs(spark, data_dir).raw)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return audits.revenue_reconciliation(i.transactions, i.items)
+
+
+def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.orphan_purchases(Inputs(spark, data_dir).staged)
+
+
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deduplicated events as a table and report what was dropped per date."""
+    i = Inputs(spark, data_dir)
+    out = config.new_work_dir(spark, "events_distinct")
+    audits.distinct_events(i.raw).write.mode("errorifexists").partitionBy("event_date").parquet(out)
+    return audits.dedup_counts(i.raw)
+
+
+def param_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.param_key_conflicts(Inputs(spark, data_dir).raw)
+
+
+def param_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.param_key_profile(Inputs(spark, data_dir).raw)
+
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_transactions(Inputs(spark, data_dir).transactions)
+
+
+def merge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return audits.merge_key_collisions(
+        {
+            "fct_sessions": i.sessions,
+            "fct_transactions": i.transactions,
+            "fct_items": i.items,
+            "fct_funnel": i.funnel,
+            "fct_daily_metrics": i.daily,
+        }
+    )
+
+
+def sessions_midnight_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.sessions_midnight_split(Inputs(spark, data_dir).sessions)
+
+
+def bot_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.bot_visitors(Inputs(spark, data_dir).raw)
+
+
+# Traffic and pages -----------------------------------------------------------
+
+
+def sessions_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.sessions_by_device(Inputs(spark, data_dir).sessions)
+
+
+def traffic_source_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return traffic.traffic_source_performance(i.sessions, i.transactions)
+
+
+def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.country_revenue(Inputs(spark, data_dir).transactions)
+
+
+def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.new_vs_returning(Inputs(spark, data_dir).sessions)
+
+
+def engagement_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.engagement_by_date(Inputs(spark, data_dir).sessions)
+
+
+def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return traffic.funnel_by_device(i.funnel, i.sessions)
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.cart_abandonment(Inputs(spark, data_dir).funnel)
+
+
+def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.landing_pages(Inputs(spark, data_dir).staged)
+
+
+def page_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.page_popularity(Inputs(spark, data_dir).staged)
+
+
+def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.referrer_hosts(Inputs(spark, data_dir).staged)
+
+
+def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hourly_traffic(Inputs(spark, data_dir).staged)
+
+
+def session_duration_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.session_duration_by_date(Inputs(spark, data_dir).staged)
+
+
+def top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.top_paths(Inputs(spark, data_dir).staged)
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.ordered_funnel(Inputs(spark, data_dir).staged)
+
+
+# Products and catalog --------------------------------------------------------
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.category_revenue(Inputs(spark, data_dir).items)
+
+
+def brand_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.brand_revenue_by_month(Inputs(spark, data_dir).items)
+
+
+def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return products.top_items_by_revenue(i.items, i.table("item_catalog"))
+
+
+def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.item_name_variants(Inputs(spark, data_dir).items)
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return products.catalog_coverage(i.items, i.table("item_catalog"))
+
+
+def catalog_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return products.catalog_price_deviation(i.items, i.table("item_catalog"))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.basket_size_distribution(Inputs(spark, data_dir).staged)
+
+
+def product_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return products.product_view_conversion(i.staged, i.items)
+
+
+def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.item_pair_affinity(Inputs(spark, data_dir).items)
+
+
+def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return products.campaign_roas(i.staged, i.table("ad_costs"))
+
+
+# Revenue ---------------------------------------------------------------------
+
+
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return revenue.refund_summary(i.raw, i.transactions)
+
+
+def net_revenue_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return revenue.net_revenue_by_date(i.raw, i.transactions)
+
+
+# Time series -----------------------------------------------------------------
+
+
+def rolling_7day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.rolling_7day_metrics(Inputs(spark, data_dir).daily)
+
+
+def week_over_week_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.week_over_week_change(Inputs(spark, data_dir).daily)
+
+
+def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.daily_anomalies(Inputs(spark, data_dir).daily)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.revenue_forecast(Inputs(spark, data_dir).daily)
+
+
+# Customers -------------------------------------------------------------------
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.active_users(Inputs(spark, data_dir).raw)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.retention_cohorts(Inputs(spark, data_dir).staged)
+
+
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_value(Inputs(spark, data_dir).transactions)
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_segments(Inputs(spark, data_dir).transactions)
+
+
+def repeat_purchase_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_purchase_by_cohort(Inputs(spark, data_dir).transactions)
+
+
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.time_to_first_purchase(Inputs(spark, data_dir).sessions)
+
+
+# Profiles and identity -------------------------------------------------------
+
+
+def current_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the snapshot deliveries into a stored profile table and return it."""
+    i = Inputs(spark, data_dir)
+    return profiles.merge_profiles(spark, config.new_work_dir(spark, "profiles"), i.table("user_snapshots"))
+
+
+def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.audience_sizes(Inputs(spark, data_dir).table("user_snapshots"))
+
+
+def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return profiles.identity_stitching(i.raw, i.table("user_snapshots"))
+
+
+# Approximate summaries -------------------------------------------------------
+
+
+def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_visitors(Inputs(spark, data_dir).raw)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(Inputs(spark, data_dir).transactions)
+
+
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_pages(Inputs(spark, data_dir).staged)
+
+
+# Journeys --------------------------------------------------------------------
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return journeys.channel_attribution(i.raw, i.sessions, i.transactions)
+
+
+def page_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.page_rank_pages(Inputs(spark, data_dir).staged)
+
+
+# Models ----------------------------------------------------------------------
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return models.purchase_propensity(i.staged, i.sessions)
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return models.item_recommendations(i.staged, i.items, i.table("item_catalog"))
+
+
+def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return models.session_clusters(i.staged, i.sessions)
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return models.churn_risk(i.raw, i.transactions, i.table("user_snapshots"))
