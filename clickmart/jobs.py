@@ -114,6 +114,14 @@ def build_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.read_fact(spark, root, "fct_daily_metrics")
 
 
+def lookback_slice(spark: SparkSession, data_dir: str, as_of: str = "2025-01-21", days: int = 3) -> DataFrame:
+    """The incremental source: staged events of the as-of day and the days before, as delivered by then."""
+    staged = refresh.lookback_slice(Inputs(spark, data_dir).raw, as_of, days, delivered_by=as_of)
+    return staged.select(
+        "event_date", "event_timestamp", "event_name", "user_pseudo_id", "ga_session_id", "transaction_id", "revenue_usd"
+    )
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all five fact tables and report rows stored per table and day."""
     inputs = Inputs(spark, data_dir)

@@ -27,5 +27,6 @@ SELECT
     geo.city AS city,
     traffic_source.source AS traffic_source,
     traffic_source.medium AS traffic_medium,
-    traffic_source.name AS traffic_campaign
+    traffic_source.name AS traffic_campaign,
+    export_date
 FROM web_events

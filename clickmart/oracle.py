@@ -30,9 +30,32 @@ def _body(path: Path) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def with_base(select: str) -> str:
+def base_ctes(staged_from: str = "web_events", suffix: str = "") -> list[str]:
+    """The staged-event and fact-table CTEs, optionally over a filtered event relation.
+
+    With ``suffix`` the CTEs are named ``stg<suffix>``, ``sessions<suffix>``
+    and so on, so several slices of the events can be compared in one statement.
+    """
+    out = []
+    for name, path in _BASE:
+        body = _body(path)
+        if name == "stg":
+            body = body.replace("FROM web_events", f"FROM {staged_from}")
+        else:
+            for other, _ in _BASE:
+                body = body.replace(f"FROM {other}\n", f"FROM {other}{suffix}\n").replace(
+                    f"FROM {other}\nWHERE", f"FROM {other}{suffix}\nWHERE"
+                )
+            body = body.replace("FROM sessions GROUP", f"FROM sessions{suffix} GROUP").replace(
+                "FROM transactions GROUP", f"FROM transactions{suffix} GROUP"
+            )
+        out.append(f"{name}{suffix} AS (\n{body}\n)")
+    return out
+
+
+def with_base(select: str, extra_ctes: list[str] | None = None) -> str:
     """Prefix a statement with the staged-event and fact-table CTEs it may use."""
-    ctes = ",\n".join(f"{name} AS (\n{_body(path)}\n)" for name, path in _BASE)
+    ctes = ",\n".join(base_ctes() + list(extra_ctes or []))
     return f"WITH {ctes}\n{select}"
 
 
@@ -43,7 +66,7 @@ def _file_query(path: Path) -> str:
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     out = {
-        "stage_events": with_base("SELECT * EXCLUDE (items) FROM stg"),
+        "stage_events": with_base("SELECT * EXCLUDE (items, export_date) FROM stg"),
         "build_sessions": with_base("SELECT * FROM sessions"),
         "build_transactions": with_base("SELECT * FROM transactions"),
         "build_items": with_base("SELECT * FROM items"),

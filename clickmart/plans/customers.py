@@ -178,7 +178,7 @@ def repeat_purchase_by_cohort(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.count_if("repeat").alias("repeat_buyers"),
         (F.count_if("repeat") / F.count(F.lit(1))).alias("repeat_rate"),
-        F.percentile_disc(0.5, F.col("days").asc()).cast("int").alias("median_days_to_second"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days_to_second"),
     )
 
 
