@@ -76,20 +76,34 @@ def overwrite_days(df: DataFrame, path: str, cluster_by=()) -> None:
     )
 
 
-def ambiguous_keys(target: DataFrame, source: DataFrame, keys) -> DataFrame:
-    """Stored keys that equal the key of two or more source rows.
-
-    Keys compare with plain equality, so a key with a NULL part never
-    matches and can never be ambiguous.
-    """
-    not_null = F.lit(True)
+def _key_match(left: DataFrame, right: DataFrame, keys, null_safe: bool):
+    if not null_safe:
+        return list(keys)
+    cond = None
     for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    repeated = source.where(not_null).groupBy(*keys).count().where(F.col("count") > 1)
-    return repeated.join(target.select(*keys).distinct(), list(keys), "left_semi")
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
 
 
-def upsert(target: DataFrame, source: DataFrame, keys) -> DataFrame:
+def ambiguous_keys(target: DataFrame, source: DataFrame, keys, null_safe: bool = False) -> DataFrame:
+    """Stored keys that equal the key of two or more source rows.
+
+    With plain equality a key with a NULL part never matches and can never
+    be ambiguous; with ``null_safe`` NULL parts match each other.
+    """
+    candidates = source
+    if not null_safe:
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(k).isNotNull()
+        candidates = source.where(not_null)
+    repeated = candidates.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+    stored = target.select(*keys).distinct()
+    return repeated.join(stored, _key_match(repeated, stored, keys, null_safe), "left_semi")
+
+
+def upsert(target: DataFrame, source: DataFrame, keys, null_safe: bool = False) -> DataFrame:
     """Keyed upsert of ``source`` into ``target``; nothing is deleted.
 
     Stored rows without an equal source key stay. Every source row is
@@ -98,11 +112,31 @@ def upsert(target: DataFrame, source: DataFrame, keys) -> DataFrame:
     first.
     """
     columns = target.columns
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    replaced = source.join(target.select(*keys), list(keys), "left")
+    source_keys = source.select(*keys)
+    kept = target.join(source_keys, _key_match(target, source_keys, keys, null_safe), "left_anti")
+    stored_keys = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+    if null_safe:
+        cond = None
+        for k in keys:
+            c = source[k].eqNullSafe(stored_keys[f"_t_{k}"])
+            cond = c if cond is None else cond & c
+    else:
+        cond = None
+        for k in keys:
+            c = source[k] == stored_keys[f"_t_{k}"]
+            cond = c if cond is None else cond & c
+    replaced = source.join(stored_keys, cond, "left")
     return kept.select(*columns).unionByName(replaced.select(*columns))
 
 
+def read_days(spark: SparkSession, path: str, schema, days) -> DataFrame:
+    """Stored rows of the given days (partition-pruned); empty when the table does not exist yet."""
+    names = [f.name for f in schema.fields]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*names)
+    return spark.read.schema(schema).parquet(path).select(*names).where(F.col("event_date").isin(days))
+
+
 def merge_days(
     spark: SparkSession,
     table: str,
@@ -113,6 +147,7 @@ def merge_days(
     run_dir: str,
     cluster_by=(),
     on_step=None,
+    null_safe: bool = False,
 ) -> MergeResult:
     """Upsert ``source`` into the stored table at ``path``, rewriting only touched days.
 
@@ -120,8 +155,6 @@ def merge_days(
     call with the same folder resumes an interrupted merge. On an ambiguous
     match the table is left unchanged and the result says why.
     """
-    from clickmart.sources.readers import read_mart
-
     staged = f"{run_dir}/merged"
     published = f"{run_dir}/_PUBLISHED"
     notify = on_step or (lambda *_: None)
@@ -132,14 +165,14 @@ def merge_days(
         # The days a source touches are few (the lookback window plus late
         # stragglers), so listing them on the driver is bounded.
         days = [r[0] for r in source.select("event_date").distinct().collect()]
-        target = read_mart(spark, path, schema).where(F.col("event_date").isin(days))
-        bad = ambiguous_keys(target, source, keys)
+        target = read_days(spark, path, schema, days)
+        bad = ambiguous_keys(target, source, keys, null_safe)
         if not bad.isEmpty():
             sample = bad.select(*keys).limit(3).collect()
             return MergeResult(
                 table, "failed", 0, f"stored keys match several source rows, e.g. {sample}"
             )
-        merged = upsert(target, source.select(*target.columns), keys)
+        merged = upsert(target, source.select(*target.columns), keys, null_safe)
         write_table(merged, staged, cluster_by)
         notify(table, "staged")
     merged_days = spark.read.schema(schema).parquet(staged).select(*[f.name for f in schema.fields])
