@@ -32,14 +32,25 @@ def key_count(key: str, params: str | Column = "event_params") -> Column:
     return F.size(keys) - F.size(F.array_remove(keys, F.lit(key)))
 
 
+def repeats_looked_up_key(params: str | Column = "event_params", keys=LOOKED_UP_KEYS) -> Column:
+    """True when the bag carries one of ``keys`` more than once.
+
+    One expression per row for all lookups: the looked-up keys are kept and
+    compared with their distinct set. Every guarded lookup uses this same
+    expression, so Spark evaluates it once per row.
+    """
+    looked = F.filter(_bag(params).getField("key"), lambda k: k.isin(*keys))
+    return F.size(looked) > F.size(F.array_distinct(looked))
+
+
 def _slot(key: str, slot: str, params: str | Column, guard: bool) -> Column:
     bag = _bag(params)
     position = F.array_position(bag.getField("key"), F.lit(key))
     value = F.get(bag.getField("value").getField(slot), (position - 1).cast("int"))
     if not guard:
         return value
-    message = F.lit(f"event_params repeats the key '{key}' in one event")
-    return F.when(key_count(key, bag) > 1, F.raise_error(message)).otherwise(value)
+    message = F.lit("event_params repeats a looked-up key in one event")
+    return F.when(repeats_looked_up_key(bag), F.raise_error(message)).otherwise(value)
 
 
 def param_int(key: str, params: str | Column = "event_params", guard: bool = True) -> Column:

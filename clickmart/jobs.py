@@ -512,6 +512,11 @@ def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.channel_attribution(i.raw, i.sessions, i.transactions)
 
 
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return journeys.markov_channel_attribution(i.raw, i.sessions, i.transactions)
+
+
 def page_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.page_rank_pages(Inputs(spark, data_dir).staged)
 

@@ -115,16 +115,11 @@ def upsert(target: DataFrame, source: DataFrame, keys, null_safe: bool = False)
     source_keys = source.select(*keys)
     kept = target.join(source_keys, _key_match(target, source_keys, keys, null_safe), "left_anti")
     stored_keys = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    if null_safe:
-        cond = None
-        for k in keys:
-            c = source[k].eqNullSafe(stored_keys[f"_t_{k}"])
-            cond = c if cond is None else cond & c
-    else:
-        cond = None
-        for k in keys:
-            c = source[k] == stored_keys[f"_t_{k}"]
-            cond = c if cond is None else cond & c
+    cond = None
+    for k in keys:
+        left, right = source[k], stored_keys[f"_t_{k}"]
+        c = left.eqNullSafe(right) if null_safe else left == right
+        cond = c if cond is None else cond & c
     replaced = source.join(stored_keys, cond, "left")
     return kept.select(*columns).unionByName(replaced.select(*columns))
 
@@ -161,6 +156,7 @@ def merge_days(
     if path_exists(spark, published):
         return MergeResult(table, "skipped", 0, "already published by this run")
     resumed = is_complete(spark, staged)
+    days = []
     if not resumed:
         # The days a source touches are few (the lookback window plus late
         # stragglers), so listing them on the driver is bounded.
@@ -179,5 +175,4 @@ def merge_days(
     overwrite_days(merged_days, path, cluster_by)
     notify(table, "published")
     touch(spark, published)
-    n_days = merged_days.select("event_date").distinct().count()
-    return MergeResult(table, "resumed" if resumed else "merged", n_days)
+    return MergeResult(table, "resumed" if resumed else "merged", len(days))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickmart.functions.dates import parse_date
 from clickmart.functions.params import param_int, param_string
@@ -145,3 +146,124 @@ def page_rank_pages(staged: DataFrame, damping: float = 0.85, tolerance: float =
     return ranks.join(in_links, "node", "left").select(
         F.col("node").alias("page"), "rank", F.coalesce(F.col("in_links"), F.lit(0)).cast("long").alias("in_links")
     )
+
+
+START, CONVERSION, DROP = "(start)", "(conversion)", "(null)"
+
+
+def journey_transitions(raw: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Channel-to-channel transition counts of browser journeys.
+
+    A browser's journey is its sessions in time order, labelled by channel
+    (source / medium), from ``(start)`` to ``(conversion)`` at its first
+    purchasing session, or to ``(null)`` when it never buys. Each step is a
+    ``lead`` over the browser's sessions, so only one row per session moves.
+    """
+    channels = session_channels(raw)
+    sess = sessions.where(F.col("user_pseudo_id").isNotNull())
+    labelled = sess.join(channels, _on(sess, channels, SESSION_KEYS), "left").select(
+        sess["user_pseudo_id"],
+        sess["session_start_ts"],
+        sess["event_date"],
+        sess["ga_session_id"],
+        sess["has_purchase"],
+        F.concat_ws(
+            " / ", F.coalesce(channels["source"], F.lit(NO_CHANNEL)), F.coalesce(channels["medium"], F.lit(NO_CHANNEL))
+        ).alias("channel"),
+    )
+    w = Window.partitionBy("user_pseudo_id").orderBy("session_start_ts", "event_date", "ga_session_id")
+    ordered = labelled.withColumn(
+        "_bought_before", F.coalesce(F.max(F.col("has_purchase").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).where(F.col("_bought_before") == 0)
+    steps = ordered.select(
+        "user_pseudo_id",
+        F.coalesce(F.lag("channel").over(w), F.lit(START)).alias("src"),
+        F.col("channel").alias("dst"),
+        F.when(F.col("has_purchase"), F.lit(CONVERSION))
+        .when(F.lead("channel").over(w).isNull(), F.lit(DROP))
+        .alias("_end"),
+        "channel",
+    )
+    moves = steps.select("src", "dst").unionByName(
+        steps.where(F.col("_end").isNotNull()).select(F.col("channel").alias("src"), F.col("_end").alias("dst"))
+    )
+    return moves.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def markov_channel_attribution(
+    raw: DataFrame, sessions: DataFrame, transactions: DataFrame, tolerance: float = 1e-12, max_rounds: int = 64
+) -> DataFrame:
+    """Credit conversions and revenue to channels by their removal effect in a first-order Markov model.
+
+    The chance of reaching ``(conversion)`` from ``(start)`` is read off the
+    limit of the transition matrix's powers, for the full model and for
+    every model with one channel removed (visits to it lead to ``(null)``),
+    all scenarios side by side in one DataFrame. Squaring the matrix
+    repeatedly reaches 2^k steps in k join rounds. A channel's share of the
+    conversions and of the revenue of converting browsers is its removal
+    effect over the sum of all removal effects.
+    """
+    from clickmart.config import shared_root
+
+    spark = raw.sparkSession
+    shared_root(spark)
+    moves = journey_transitions(raw, sessions).checkpoint(eager=True)
+    totals = moves.groupBy("src").agg(F.sum("n").alias("_out"))
+    prob = moves.join(totals, "src").select("src", "dst", (F.col("n") / F.col("_out")).alias("p"))
+    # The channel list is one short row per channel, bounded by the campaigns in use.
+    channel_list = [r[0] for r in moves.where(F.col("src") != START).select("src").distinct().collect()]
+    scenarios = F.explode(F.array(F.lit(""), *[F.lit(c) for c in channel_list])).alias("removed")
+    absorbing = F.explode(
+        F.array(*[F.struct(F.lit(x).alias("src"), F.lit(x).alias("dst"), F.lit(1.0).alias("p")) for x in (CONVERSION, DROP)])
+    ).alias("a")
+    matrix = (
+        prob.select(scenarios, "src", F.col("dst"), "p")
+        .where(F.col("src") != F.col("removed"))
+        .select("removed", "src", F.when(F.col("dst") == F.col("removed"), F.lit(DROP)).otherwise(F.col("dst")).alias("dst"), "p")
+        .unionByName(prob.select(scenarios).distinct().select("removed", absorbing).select("removed", "a.*"))
+        .groupBy("removed", "src", "dst")
+        .agg(F.sum("p").alias("p"))
+        .checkpoint(eager=True)
+    )
+    previous = None
+    for _ in range(max_rounds):
+        left = matrix.select("removed", "src", F.col("dst").alias("mid"), "p")
+        right = matrix.select("removed", F.col("src").alias("mid"), F.col("dst").alias("to"), F.col("p").alias("q"))
+        matrix = (
+            left.join(right, ["removed", "mid"])
+            .groupBy("removed", "src", F.col("to").alias("dst"))
+            .agg(F.sum(F.col("p") * F.col("q")).alias("p"))
+            .checkpoint(eager=True)
+        )
+        reach = {r[0]: r[1] for r in matrix.where((F.col("src") == START) & (F.col("dst") == CONVERSION))
+                 .select("removed", "p").collect()}
+        if previous is not None and all(abs(reach.get(k, 0.0) - previous.get(k, 0.0)) <= tolerance for k in set(reach) | set(previous)):
+            break
+        previous = reach
+    values = matrix.where((F.col("src") == START) & (F.col("dst") == CONVERSION)).select(
+        "removed", F.lit(START).alias("state"), F.col("p").alias("v")
+    )
+    values = values.unionByName(
+        prob.select(scenarios).distinct().join(values.select("removed"), "removed", "left_anti").select(
+            "removed", F.lit(START).alias("state"), F.lit(0.0).alias("v")
+        )
+    )
+    start = values.where(F.col("state") == START)
+    base = start.where(F.col("removed") == "").select("v").scalar()
+    effects = start.where(F.col("removed") != "").select(
+        F.col("removed").alias("channel"),
+        F.when(base > 0, 1 - F.col("v") / base).otherwise(F.lit(0.0)).alias("removal_effect"),
+    )
+    conversions = moves.where(F.col("dst") == CONVERSION).agg(F.sum("n")).scalar()
+    buyers = sessions.where(F.col("has_purchase") & F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id").distinct()
+    revenue = transactions.join(buyers, "user_pseudo_id", "left_semi").agg(F.coalesce(F.sum("revenue_usd"), F.lit(0.0))).scalar()
+    # One row per channel: the total over them is a small single-task window.
+    share = F.try_divide(F.col("removal_effect"), F.sum("removal_effect").over(Window.partitionBy()))
+    parts = F.split(F.col("channel"), " / ")
+    return effects.select(
+        parts[0].alias("source"),
+        parts[1].alias("medium"),
+        "removal_effect",
+        (share * conversions).alias("attributed_conversions"),
+        (share * revenue).alias("attributed_revenue_usd"),
+    )
