@@ -60,7 +60,11 @@ def with_base(select: str, extra_ctes: list[str] | None = None) -> str:
 
 
 def _file_query(path: Path) -> str:
-    return with_base(_body(path))
+    body = _body(path)
+    if body[:5].upper() == "WITH ":
+        # The file's own CTEs follow the shared ones in one WITH list.
+        return "WITH " + ",\n".join(base_ctes()) + ",\n" + body[5:]
+    return with_base(body)
 
 
 def oracle_queries() -> dict[str, str]:
