@@ -61,6 +61,8 @@ def with_base(select: str, extra_ctes: list[str] | None = None) -> str:
 
 def _file_query(path: Path) -> str:
     body = _body(path)
+    if body[:15].upper() == "WITH RECURSIVE ":
+        return "WITH RECURSIVE " + ",\n".join(base_ctes()) + ",\n" + body[15:]
     if body[:5].upper() == "WITH ":
         # The file's own CTEs follow the shared ones in one WITH list.
         return "WITH " + ",\n".join(base_ctes()) + ",\n" + body[5:]
