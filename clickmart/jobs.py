@@ -21,6 +21,7 @@ from clickmart.plans import (
     approx,
     audits,
     customers,
+    daily,
     journeys,
     models,
     products,
@@ -88,6 +89,15 @@ def stage_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.drop("items")
 
 
+def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and visitors per date and event name, asked in SQL of the ``stg_events`` view."""
+    as_view(Inputs(spark, data_dir).staged, "stg_events")
+    return spark.sql(
+        "SELECT event_date, event_name, count(*) AS events, count(DISTINCT user_pseudo_id) AS visitors "
+        "FROM stg_events GROUP BY event_date, event_name"
+    )
+
+
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "fct_sessions", Inputs(spark, data_dir).sessions)
 
@@ -130,52 +140,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all tables, run the declared checks, then produce the dashboard results.
-
-    Returns one row per produced result: its name, row count and, for the
-    one-row figures, the value as text; check outcomes appear as results
-    named ``check:<table>.<column>:<check>``.
-    """
+    """The scheduled run into a fresh table folder: build, check, then summarise the dashboard."""
     inputs = Inputs(spark, data_dir)
-    root = config.new_work_dir(spark, "marts")
-    refresh.full_refresh(spark, inputs.raw, root)
-    stored = {t: refresh.read_fact(spark, root, t) for t in refresh.FACT_TABLES}
-    checked = checks.run_checks({"stg_events": inputs.staged, **stored})
-    check_rows = checked.select(
-        F.concat_ws(":", F.lit("check"), F.concat_ws(".", "table_name", "column_name"), "check_name").alias(
-            "result"
-        ),
-        F.col("failures").alias("rows"),
-        F.col("passed").cast("string").alias("value"),
-    )
-    daily = stored["fct_daily_metrics"]
-    figures = {
-        "kpi_revenue": reports.kpi_revenue(daily),
-        "kpi_items": reports.kpi_items(daily),
-        "kpi_conversion": reports.kpi_conversion(daily),
-        "kpi_avg_order_value": reports.kpi_avg_order_value(daily),
-        "kpi_bounced": reports.kpi_bounced(daily),
-    }
-    charts = {
-        "top_items": reports.top_items(stored["fct_items"]),
-        "funnel_report": reports.funnel_report(stored["fct_funnel"]),
-        "revenue_by_date": reports.revenue_by_date(daily),
-        "visits_by_date": reports.visits_by_date(daily),
-        "conversion_by_date": reports.conversion_by_date(daily),
-    }
-    out = check_rows
-    for name, df in figures.items():
-        out = out.unionByName(
-            df.select(F.lit(name).alias("result"), F.lit(1).cast("long").alias("rows"),
-                      F.col(df.columns[0]).cast("string").alias("value"))
-        )
-    for name, df in charts.items():
-        out = out.unionByName(
-            df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("result"), "rows", F.lit(None).cast("string").alias("value")
-            )
-        )
-    return out
+    return daily.daily_run(spark, inputs.raw, config.new_work_dir(spark, "marts"))
 
 
 # Checks ----------------------------------------------------------------------

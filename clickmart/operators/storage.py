@@ -20,10 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class AmbiguousMergeError(RuntimeError):
-    """Several source rows match one stored key, so the upsert has no single answer."""
-
-
 @dataclass
 class MergeResult:
     table: str
@@ -54,21 +50,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite") -> None:
-    """Write a fact table partitioned by day, rows ordered by ``cluster_by`` within each day.
+def _laid_out(df: DataFrame, cluster_by) -> DataFrame:
+    """Rows range-partitioned and sorted by day, then by the cluster columns.
 
-    Rows are not repartitioned by day: a single day can be far larger than a
-    task, so each task writes its own slice of every day it holds.
+    Range partitioning splits a large day over several tasks and gives each
+    task a contiguous run of days, so the write makes about one file per
+    task instead of one per task and day, and rows within a day come out in
+    cluster order. The partition count is left to adaptive execution.
     """
     order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
-    df.sortWithinPartitions(*order).write.mode(mode).partitionBy("event_date").parquet(path)
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def write_table(df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite") -> None:
+    """Write a fact table partitioned by day, rows ordered by ``cluster_by`` within each day."""
+    _laid_out(df, cluster_by).write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def overwrite_days(df: DataFrame, path: str, cluster_by=()) -> None:
     """Replace only the days present in ``df``; all other days stay as they are."""
-    order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
     (
-        df.sortWithinPartitions(*order)
+        _laid_out(df, cluster_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

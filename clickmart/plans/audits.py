@@ -86,11 +86,13 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 def dedup_counts(raw: DataFrame) -> DataFrame:
     """Per event date: rows in, distinct rows, duplicates and purchases among them.
 
-    Rows are grouped on all their columns, so identical rows meet in one
-    task after a shuffle; partial aggregation first folds copies within each
-    task. A group holding many copies is just one counter.
+    Identical rows share a SHA-256 digest of all their columns, so only the
+    digest, date and name are shuffled, never the nested rows; partial
+    aggregation folds copies within each task first, so a row delivered
+    many times is one counter.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    digest = F.sha2(F.to_json(F.struct(*raw.columns)), 256)
+    copies = raw.groupBy(digest.alias("_row"), "event_date", "event_name").agg(F.count(F.lit(1)).alias("copies"))
     return copies.groupBy("event_date").agg(
         F.sum("copies").cast("long").alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),

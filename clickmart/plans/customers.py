@@ -139,7 +139,7 @@ def rfm_segments(transactions: DataFrame, as_of: str | dt.date = "2025-01-31") -
     n = base.agg(F.count(F.lit(1)).alias("n")).scalar()
 
     def score(order, name):
-        ranked = global_row_number(base.select("user_pseudo_id", *[c for c in ("recency_days", "orders", "revenue_usd")]), order, "_i")
+        ranked = global_row_number(base, order, "_i")
         return ranked.select("user_pseudo_id", (5 - F.floor(F.col("_i") * 5 / n)).cast("int").alias(name))
 
     r = score([F.col("recency_days").asc(), F.col("user_pseudo_id").asc()], "r_score")
