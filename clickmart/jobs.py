@@ -233,7 +233,7 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated events as a table and report what was dropped per date."""
     i = Inputs(spark, data_dir)
     out = config.new_work_dir(spark, "events_distinct")
-    audits.distinct_events(i.raw).write.mode("errorifexists").partitionBy("event_date").parquet(out)
+    write_table(audits.distinct_events(i.raw), out, mode="errorifexists")
     return audits.dedup_counts(i.raw)
 
 

@@ -67,10 +67,17 @@ def write_table(df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite"
     _laid_out(df, cluster_by).write.mode(mode).partitionBy("event_date").parquet(path)
 
 
-def overwrite_days(df: DataFrame, path: str, cluster_by=()) -> None:
-    """Replace only the days present in ``df``; all other days stay as they are."""
+def overwrite_days(df: DataFrame, path: str, cluster_by=(), laid_out: bool = False) -> None:
+    """Replace only the days present in ``df``; all other days stay as they are.
+
+    ``laid_out`` says the rows already come from day-partitioned files in
+    cluster order (a staged copy), so they are only sorted within each task
+    instead of being range-partitioned again.
+    """
+    order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
+    rows = df.sortWithinPartitions(*order) if laid_out else _laid_out(df, cluster_by)
     (
-        _laid_out(df, cluster_by)
+        rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
@@ -174,7 +181,7 @@ def merge_days(
         write_table(merged, staged, cluster_by)
         notify(table, "staged")
     merged_days = spark.read.schema(schema).parquet(staged).select(*[f.name for f in schema.fields])
-    overwrite_days(merged_days, path, cluster_by)
+    overwrite_days(merged_days, path, cluster_by, laid_out=True)
     notify(table, "published")
     touch(spark, published)
     return MergeResult(table, "resumed" if resumed else "merged", len(days))

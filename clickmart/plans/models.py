@@ -151,13 +151,18 @@ def item_recommendations(
     before: str | dt.date = "2025-01-15",
     n: int = 10,
     rank: int = 16,
+    popularity_weight: float = 0.5,
 ) -> DataFrame:
-    """Ten catalog products per browser by implicit-feedback matrix factorisation (ALS).
+    """Ten catalog products per browser: implicit-feedback ALS blended with product popularity.
 
-    Browsers and products get dense integer ids from a distributed global
-    rank. Each browser asks for ``n`` plus its own purchase count, the most
-    any browser needs, so after dropping what it already bought at least
-    ``n`` remain: an exact top-``n``, never a truncated one.
+    ALS (matrix factorisation over views, carts and purchases) gives each
+    browser a preference for every catalog product; a popularity prior
+    (log of the product's distinct buyers, scaled to 0..1) is added with
+    ``popularity_weight`` so that sparse browsers still see what sells.
+    Every catalog product is scored for every browser (the catalog is a
+    fixed, small table), so the top ``n`` after dropping what the browser
+    already bought is exact, not a truncated candidate list. Browsers and
+    products get dense integer ids from a distributed global rank.
     """
     inter = interactions(staged, items, before).join(catalog.select("item_id"), "item_id")
     users = global_row_number(inter.select("user_pseudo_id").distinct(), [F.col("user_pseudo_id")], "uid")
@@ -178,14 +183,23 @@ def item_recommendations(
         seed=7,
     )
     model = als.fit(data)
-    owned = data.where(F.col("bought") == 1).select("uid", "iid")
-    most_owned = owned.groupBy("uid").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(n + int(most_owned)).select(
-        "uid", F.posexplode("recommendations").alias("_pos", "r")
-    ).select("uid", F.col("r.iid").alias("iid"), F.col("r.rating").alias("score"), "_pos")
-    fresh = recs.join(owned, ["uid", "iid"], "left_anti")
-    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), "_pos")
-    top = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    owned = data.where(F.col("bought") == 1).select("uid", "iid").distinct()
+    buyers = owned.groupBy("iid").agg(F.count(F.lit(1)).alias("_buyers"))
+    # One row per catalog product: the maximum is a small single-task window.
+    prior = buyers.select(
+        "iid", (F.log1p("_buyers") / F.log1p(F.max("_buyers").over(Window.partitionBy()))).alias("_prior")
+    )
+    catalog_size = products.count()
+    scored = (
+        model.recommendForAllUsers(catalog_size)
+        .select("uid", F.explode("recommendations").alias("r"))
+        .select("uid", F.col("r.iid").alias("iid"), F.col("r.rating").alias("rating"))
+        .join(owned, ["uid", "iid"], "left_anti")
+        .join(F.broadcast(prior), "iid", "left")
+        .withColumn("score", F.col("rating") + F.lit(popularity_weight) * F.coalesce(F.col("_prior"), F.lit(0.0)))
+    )
+    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), "iid")
+    top = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return top.join(users, "uid").join(products, "iid").select(
         "user_pseudo_id", "rank", "item_id", F.col("score").cast("double").alias("score")
     )

@@ -248,3 +248,60 @@ def test_landing_pages_and_rfm(spark):
     rfm = {r.user_pseudo_id: r.segment for r in customers.rfm_segments(build_transactions(staged), "2021-01-31").collect()}
     # recency: u3 (day 3) before u1 (day 1); orders: u3 2, u1 1; revenue: u3 35, u1 10
     assert rfm == {"u3": "555", "u1": "333"}
+
+
+def test_markov_attribution_matches_linear_solve(spark):
+    from clickmart.operators.facts import build_sessions, build_transactions
+    from clickmart.plans.journeys import markov_channel_attribution
+
+    rng = random.Random(8)
+    channels = [("google", "cpc"), ("news", "email"), ("blog", "referral")]
+    rows, journeys = [], {}
+    for u in range(30):
+        path, bought = [], False
+        for k in range(rng.randint(1, 4)):
+            src, med = rng.choice(channels)
+            sid = u * 10 + k
+            rows.append(event(1 + k, 10, 0, f"u{u}", sid, "session_start",
+                              params=[param("source", s=src), param("medium", s=med)]))
+            path.append(f"{src} / {med}")
+            if rng.random() < 0.3:
+                rows.append(event(1 + k, 10, 5, f"u{u}", sid, "purchase", order=(f"T{sid}", 10.0, 1)))
+                bought = True
+                break
+        journeys[u] = (path, bought)
+    states = ["(start)"] + [f"{s} / {m}" for s, m in channels]
+    counts = {}
+    for path, bought in journeys.values():
+        seq = ["(start)", *path, "(conversion)" if bought else "(null)"]
+        for a, b in zip(seq, seq[1:]):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+
+    def p_convert(removed):
+        idx = {s: i for i, s in enumerate(states)}
+        q = np.zeros((len(states), len(states)))
+        r = np.zeros(len(states))
+        for s in states:
+            out = sum(n for (a, _), n in counts.items() if a == s)
+            if not out or s == removed:
+                continue
+            for (a, b), n in counts.items():
+                if a != s:
+                    continue
+                if b == "(conversion)":
+                    r[idx[s]] += n / out
+                elif b in idx and b != removed:
+                    q[idx[s], idx[b]] += n / out
+        return np.linalg.solve(np.eye(len(states)) - q, r)[0]
+
+    base = p_convert(None)
+    effects = {c: 1 - p_convert(c) / base for c in states[1:] if any(a == c for a, _ in counts)}
+    conversions = sum(bought for _, bought in journeys.values())
+    staged = stage_events(frame(spark, rows))
+    got = {f"{r.source} / {r.medium}": r for r in markov_channel_attribution(
+        frame(spark, rows), build_sessions(staged), build_transactions(staged)).collect()}
+    assert set(got) == set(effects)
+    total = sum(effects.values())
+    for c, e in effects.items():
+        assert got[c].removal_effect == pytest.approx(e, abs=1e-9)
+        assert got[c].attributed_conversions == pytest.approx(conversions * e / total, abs=1e-6)

@@ -103,9 +103,9 @@ class Stop(Exception):
 @pytest.mark.parametrize("stop_at", [("fct_sessions", "staged"), ("fct_items", "published"), ("fct_daily_metrics", "staged")])
 def test_interrupted_refresh_resumes(spark, workdir, stop_at):
     rows = golden_rows() + [event(2, 15, 0, "u8", 800, "session_start"), event(3, 9, 0, "u9", 901, "page_view")]
-    reference = workdir + "/reference"
-    built(spark, reference)
-    refresh.incremental_refresh(spark, frame(spark, rows), reference, "2021-01-05")
+    uninterrupted = workdir + "/uninterrupted"
+    built(spark, uninterrupted)
+    refresh.incremental_refresh(spark, frame(spark, rows), uninterrupted, "2021-01-05")
     resumed = workdir + "/resumed"
     built(spark, resumed)
 
@@ -117,7 +117,7 @@ def test_interrupted_refresh_resumes(spark, workdir, stop_at):
         refresh.incremental_refresh(spark, frame(spark, rows), resumed, "2021-01-05", on_step=hook)
     refresh.incremental_refresh(spark, frame(spark, rows), resumed, "2021-01-05")
     for table in refresh.FACT_TABLES:
-        assert snapshot(spark, resumed, table) == snapshot(spark, reference, table)
+        assert snapshot(spark, resumed, table) == snapshot(spark, uninterrupted, table)
 
 
 def test_missing_table_is_rebuilt(spark, workdir):
