@@ -151,7 +151,7 @@ def item_recommendations(
     before: str | dt.date = "2025-01-15",
     n: int = 10,
     rank: int = 16,
-    popularity_weight: float = 0.5,
+    popularity_weight: float = 2.0,
 ) -> DataFrame:
     """Ten catalog products per browser: implicit-feedback ALS blended with product popularity.
 
