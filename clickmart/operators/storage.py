@@ -152,12 +152,15 @@ def merge_days(
     cluster_by=(),
     on_step=None,
     null_safe: bool = False,
+    source_is_stored: bool = False,
 ) -> MergeResult:
     """Upsert ``source`` into the stored table at ``path``, rewriting only touched days.
 
     ``run_dir`` is this run's private folder for the table; repeating the
     call with the same folder resumes an interrupted merge. On an ambiguous
     match the table is left unchanged and the result says why.
+    ``source_is_stored`` says the source already reads from stored files, so
+    it is not copied first.
     """
     staged = f"{run_dir}/merged"
     published = f"{run_dir}/_PUBLISHED"
@@ -167,6 +170,14 @@ def merge_days(
     resumed = is_complete(spark, staged)
     days = []
     if not resumed:
+        # Materialise the source once: the day list, the ambiguity check and
+        # the upsert all read it, and an aggregate over raw events is too
+        # costly to evaluate three times.
+        if not source_is_stored:
+            kept = f"{run_dir}/source"
+            if not is_complete(spark, kept):
+                source.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(kept)
+            source = spark.read.schema(schema).parquet(kept)
         # The days a source touches are few (the lookback window plus late
         # stragglers), so listing them on the driver is bounded.
         days = [r[0] for r in source.select("event_date").distinct().collect()]
@@ -177,7 +188,7 @@ def merge_days(
             return MergeResult(
                 table, "failed", 0, f"stored keys match several source rows, e.g. {sample}"
             )
-        merged = upsert(target, source.select(*target.columns), keys, null_safe)
+        merged = upsert(target, source, keys, null_safe)
         write_table(merged, staged, cluster_by)
         notify(table, "staged")
     merged_days = spark.read.schema(schema).parquet(staged).select(*[f.name for f in schema.fields])
