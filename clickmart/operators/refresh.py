@@ -74,7 +74,8 @@ def lookback_slice(
     return stage_events(delivered(raw, delivered_by).where(F.col("event_date") >= cutoff))
 
 
-def _write_daily_from_stored(spark, root):
+def daily_from_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Daily metrics computed from the stored session and transaction tables."""
     sessions = read_fact(spark, root, "fct_sessions")
     transactions = read_fact(spark, root, "fct_transactions")
     return facts.build_daily_metrics(sessions, transactions)
@@ -95,7 +96,7 @@ def full_refresh(
         write_table(built, table_location(root, table), facts.CLUSTER_COLUMNS[table])
     if "fct_daily_metrics" in tables:
         write_table(
-            _write_daily_from_stored(spark, root),
+            daily_from_stored(spark, root),
             table_location(root, "fct_daily_metrics"),
             facts.CLUSTER_COLUMNS["fct_daily_metrics"],
         )
@@ -141,7 +142,7 @@ def incremental_refresh(
     results = []
     missing = [t for t in FACT_TABLES if not path_exists(spark, table_location(root, t))]
     if missing:
-        full_refresh(spark, raw.transform(lambda d: delivered(d, delivered_by)), root, tables=tuple(missing))
+        full_refresh(spark, delivered(raw, delivered_by), root, tables=tuple(missing))
         results.extend(MergeResult(t, "rebuilt", 0, "table was missing") for t in missing)
     for table in FACT_TABLES:
         if table in missing:
@@ -169,8 +170,3 @@ def incremental_refresh(
         )
     return results
 
-
-def results_frame(spark: SparkSession, results: list[MergeResult]) -> DataFrame:
-    """The per-table outcome of a refresh as a small DataFrame (one row per table)."""
-    rows = [(r.table, r.status, int(r.days), r.message) for r in results]
-    return spark.createDataFrame(rows, "table_name string, status string, days int, message string")
