@@ -201,6 +201,10 @@ def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.funnel_report(Inputs(spark, data_dir).funnel)
 
 
+def weekly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_funnel(Inputs(spark, data_dir).funnel)
+
+
 def revenue_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_date(Inputs(spark, data_dir).daily)
 
@@ -387,6 +391,10 @@ def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.refund_summary(i.raw, i.transactions)
 
 
+def late_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.late_revenue(Inputs(spark, data_dir).raw)
+
+
 def net_revenue_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return revenue.net_revenue_by_date(i.raw, i.transactions)

@@ -1,6 +1,6 @@
-"""The ten dashboard reports, each a function of one stored fact table.
+"""The dashboard reports, each a function of one stored fact table.
 
-Eight of them read the daily metrics table, which holds one row per date, so
+Most of them read the daily metrics table, which holds one row per date, so
 they cost nothing at any data size. The top-items report reads the item
 facts; the funnel report aggregates the funnel table once and unpivots the
 seven counts, instead of scanning it seven times.
@@ -104,3 +104,27 @@ def conversion_by_date(daily: DataFrame) -> DataFrame:
     return daily.select(
         "event_date", F.round(F.col("conversion_rate") * 100, 2).alias("conversion_rate_pct")
     ).orderBy("event_date")
+
+
+def weekly_funnel(funnel: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
+    """Sessions per funnel step and week (weeks start on Monday), with the rate from the step before.
+
+    Flags are independent, as in the daily funnel, so a rate can exceed 1.
+    One aggregate per week feeds all seven steps.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("event_date"))).alias("week")
+    counts = funnel.groupBy(week).agg(*[F.count_if(F.col(f"step_{s}")).alias(s) for s in steps])
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(s).alias("funnel_step"),
+                F.lit(i).alias("step_order"),
+                F.col(s).cast("long").alias("sessions"),
+                (F.try_divide(F.col(s), F.nullif(F.col(steps[i - 2]), F.lit(0))) if i > 1 else F.lit(None).cast("double")).alias(
+                    "rate_from_previous"
+                ),
+            )
+            for i, s in enumerate(steps, start=1)
+        ]
+    )
+    return counts.select("week", F.explode(rows).alias("r")).select("week", "r.*")

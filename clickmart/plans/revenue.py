@@ -56,3 +56,29 @@ def net_revenue_by_date(raw: DataFrame, transactions: DataFrame) -> DataFrame:
         r.alias("refunds_usd"),
         (g - r).alias("net_revenue_usd"),
     )
+
+
+def late_revenue(raw: DataFrame, window_days: int = 3) -> DataFrame:
+    """Per day, purchase revenue delivered inside and outside the incremental refresh window.
+
+    A purchase row delivered more than ``window_days`` after its event date
+    is not rebuilt by the daily incremental refresh; its revenue reaches the
+    fact tables only with a full rebuild. Rows are the transaction rows
+    (purchase, order id and revenue present), repeats included.
+    """
+    delay = F.datediff(parse_date("export_date"), parse_date("event_date"))
+    late = delay > window_days
+    rev = F.col("ecommerce.purchase_revenue_in_usd")
+    rows = raw.where(
+        (F.col("event_name") == "purchase") & F.col("ecommerce.transaction_id").isNotNull() & rev.isNotNull()
+    )
+    return rows.groupBy(parse_date("event_date").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("purchase_rows"),
+        F.sum(rev).alias("revenue_usd"),
+        F.count_if(late).alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, rev)), F.lit(0.0)).alias("late_revenue_usd"),
+        F.try_divide(F.coalesce(F.sum(F.when(late, rev)), F.lit(0.0)), F.nullif(F.sum(rev), F.lit(0.0))).alias(
+            "late_share"
+        ),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )
