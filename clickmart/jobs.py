@@ -234,11 +234,14 @@ def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the deduplicated events as a table and report what was dropped per date."""
+    """Write the deduplicated events (with copy counts) as a table and report what was dropped per date."""
     i = Inputs(spark, data_dir)
     out = config.new_work_dir(spark, "events_distinct")
-    write_table(audits.distinct_events(i.raw), out, mode="errorifexists")
-    return audits.dedup_counts(i.raw)
+    distinct = audits.distinct_events(i.raw)
+    write_table(distinct, out, mode="errorifexists")
+    schema = distinct.schema
+    stored = spark.read.schema(schema).parquet(out)
+    return audits.dedup_counts(stored)
 
 
 def param_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

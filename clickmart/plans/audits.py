@@ -79,21 +79,22 @@ def orphan_purchases(staged: DataFrame) -> DataFrame:
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
-    """One copy of each identical row, nested values included."""
-    return raw.dropDuplicates()
+    """One copy of each identical row (all columns, nested values included) and its copy count.
+
+    A single hash aggregate keyed by the whole row: partial aggregation folds
+    the copies inside each task before the shuffle, so a row delivered many
+    times travels once per task and becomes one row with its count.
+    """
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dedup_counts(raw: DataFrame) -> DataFrame:
+def dedup_counts(distinct: DataFrame) -> DataFrame:
     """Per event date: rows in, distinct rows, duplicates and purchases among them.
 
-    Identical rows share a SHA-256 digest of all their columns, so only the
-    digest, date and name are shuffled, never the nested rows; partial
-    aggregation folds copies within each task first, so a row delivered
-    many times is one counter.
+    Reads the output of ``distinct_events`` (one row per distinct row with
+    its copy count), which is far smaller than the raw events.
     """
-    digest = F.sha2(F.to_json(F.struct(*raw.columns)), 256)
-    copies = raw.groupBy(digest.alias("_row"), "event_date", "event_name").agg(F.count(F.lit(1)).alias("copies"))
-    return copies.groupBy("event_date").agg(
+    return distinct.groupBy("event_date").agg(
         F.sum("copies").cast("long").alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),
         F.sum(F.col("copies") - 1).cast("long").alias("duplicates"),
