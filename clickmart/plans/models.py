@@ -200,9 +200,32 @@ def item_recommendations(
     )
     w = Window.partitionBy("uid").orderBy(F.col("score").desc(), "iid")
     top = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return top.join(users, "uid").join(products, "iid").select(
+    warm = top.join(users, "uid").join(products, "iid").select(
         "user_pseudo_id", "rank", "item_id", F.col("score").cast("double").alias("score")
     )
+    # Browsers whose interactions touch no catalog product have no factors and
+    # have bought nothing from the catalog: they get the best-selling products.
+    cold = (
+        interactions(staged, items, before)
+        .select("user_pseudo_id")
+        .distinct()
+        .join(users.select("user_pseudo_id"), "user_pseudo_id", "left_anti")
+    )
+    best = prior.join(products, "iid").select(
+        "item_id", (F.lit(popularity_weight) * F.col("_prior")).alias("score")
+    ).orderBy(F.col("score").desc(), "item_id").limit(n)
+    # At most n rows: the list of best sellers is given to each cold browser.
+    best_list = [(r.item_id, float(r.score)) for r in best.collect()]
+    offers = F.array(
+        *[
+            F.struct(F.lit(i + 1).alias("rank"), F.lit(item).alias("item_id"), F.lit(score).alias("score"))
+            for i, (item, score) in enumerate(best_list)
+        ]
+    )
+    cold_recs = cold.select("user_pseudo_id", F.explode(offers).alias("o")).select(
+        "user_pseudo_id", F.col("o.rank").cast("int").alias("rank"), "o.item_id", F.col("o.score").cast("double").alias("score")
+    )
+    return warm.unionByName(cold_recs)
 
 
 def session_clusters(staged: DataFrame, sessions: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:

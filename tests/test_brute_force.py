@@ -305,3 +305,35 @@ def test_markov_attribution_matches_linear_solve(spark):
     for c, e in effects.items():
         assert got[c].removal_effect == pytest.approx(e, abs=1e-9)
         assert got[c].attributed_conversions == pytest.approx(conversions * e / total, abs=1e-6)
+
+
+def test_recommendations_cover_every_browser(spark):
+    from clickmart.operators.facts import build_items
+    from clickmart.plans.models import item_recommendations
+    from clickmart.sources import schemas
+
+    rng = random.Random(9)
+    products = [f"P{i:02d}" for i in range(30)]
+    catalog = spark.createDataFrame(
+        [(p, p, "b", "c", "c2", None, 1.0, "USD", True, dt.datetime(2024, 1, 1)) for p in products], schemas.ITEM_CATALOG
+    )
+    rows = []
+    for u in range(20):
+        for _ in range(4):
+            p = rng.choice(products)
+            rows.append(event(1, 10, rng.randint(0, 59), f"u{u}", u, "view_item", params=[param("item_id", s=p)]))
+        p = rng.choice(products)
+        rows.append(event(2, 10, 0, f"u{u}", u, "purchase", order=(f"T{u}", 1.0, 1), items=[item(p, p, 1.0, 1, 1.0)]))
+    rows.append(event(3, 10, 0, "cold", 99, "view_item", params=[param("item_id", s="NOT-IN-CATALOG")]))
+    staged = stage_events(frame(spark, rows))
+    recs = item_recommendations(staged, build_items(staged), catalog, before="2021-02-01", n=5, rank=4)
+    got = {}
+    for r in recs.collect():
+        got.setdefault(r.user_pseudo_id, []).append((r.rank, r.item_id))
+    assert set(got) == {f"u{u}" for u in range(20)} | {"cold"}
+    bought = {r["user_pseudo_id"]: r["items"][0]["item_id"] for r in rows if r["event_name"] == "purchase"}
+    for user, recs_of in got.items():
+        assert sorted(rank for rank, _ in recs_of) == [1, 2, 3, 4, 5]
+        ids = [i for _, i in recs_of]
+        assert len(set(ids)) == 5 and set(ids) <= set(products)
+        assert bought.get(user) not in ids
