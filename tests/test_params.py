@@ -42,6 +42,7 @@ def test_repeated_unread_key_is_fine(spark):
 
 
 def test_repeated_read_key_raises(spark):
+    # Made up for the test: a deliberately broken bag.
     df = staged_one(spark, params=[param("page_title", s="a"), param("page_title", s="b")])
     with pytest.raises(PySparkException):
         df.select("page_title").collect()
@@ -55,7 +56,7 @@ def test_all_null_names_session_is_bounced(spark):
 
 def test_bad_date_text_raises(spark):
     row = event(1, 10, 0, "u", 7, "page_view")
-    row["event_date"] = "20210230"
+    row["event_date"] = "20210230"  # made up for the test: a date that does not exist
     with pytest.raises(Exception):
         facts.build_sessions(stage_events(frame(spark, [row]))).collect()
 
