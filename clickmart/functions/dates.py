@@ -32,6 +32,7 @@ def date_text(value: str | dt.date) -> str:
 
 
 def month_start(date_col: str | Column) -> Column:
+    """First day of the month of a date."""
     col = F.col(date_col) if isinstance(date_col, str) else date_col
     return F.trunc(col, "month")
 

@@ -136,6 +136,7 @@ def build_funnel(staged: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
 
 
 def daily_session_counts(sessions: DataFrame) -> DataFrame:
+    """Sessions, bounced and converting sessions per date."""
     return sessions.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_if(F.col("is_bounced")).alias("bounced_sessions"),
@@ -144,6 +145,7 @@ def daily_session_counts(sessions: DataFrame) -> DataFrame:
 
 
 def daily_revenue(transactions: DataFrame) -> DataFrame:
+    """Distinct orders, revenue and units per date."""
     return transactions.groupBy("event_date").agg(
         F.count_distinct("transaction_id").alias("total_purchases"),
         F.sum("revenue_usd").alias("total_revenue_usd"),

@@ -44,10 +44,12 @@ EVENT_BUILDERS = {
 
 
 def table_location(root: str, table: str) -> str:
+    """Folder of a stored fact table below ``root``."""
     return f"{root}/{table}"
 
 
 def read_fact(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A stored fact table in its declared column order."""
     return read_mart(spark, table_location(root, table), TABLE_SCHEMAS[table])
 
 
@@ -59,6 +61,7 @@ def delivered(raw: DataFrame, delivered_by: str | dt.date | None) -> DataFrame:
 
 
 def lookback_cutoff(as_of: str | dt.date, days: int = 3) -> dt.date:
+    """First day an incremental refresh rebuilds."""
     return as_date(as_of) - dt.timedelta(days=days)
 
 

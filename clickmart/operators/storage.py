@@ -36,11 +36,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, p = _fs_path(spark, path)
     return fs.exists(p)
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
 

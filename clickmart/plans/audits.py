@@ -242,6 +242,7 @@ def key_collisions(table_name: str, df: DataFrame, keys) -> DataFrame:
 
 
 def merge_key_collisions(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and date, merge keys found on several rows, over all five fact tables."""
     out = None
     for name, df in tables.items():
         part = key_collisions(name, df, MERGE_KEYS[name])

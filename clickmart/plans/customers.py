@@ -109,6 +109,7 @@ def kept_orders(transactions: DataFrame) -> DataFrame:
 
 
 def customer_value(transactions: DataFrame) -> DataFrame:
+    """Per browser: orders (one per date and order id), revenue, first and last purchase day, average order value."""
     return (
         kept_orders(transactions)
         .groupBy("user_pseudo_id")

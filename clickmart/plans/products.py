@@ -12,6 +12,7 @@ PLACEHOLDER_ID = "(not set)"
 
 
 def category_revenue(items: DataFrame) -> DataFrame:
+    """Units, revenue, orders and distinct products per product category."""
     return items.groupBy("item_category").agg(
         F.sum("quantity").cast("long").alias("units"),
         F.sum("item_revenue_in_usd").alias("revenue_usd"),
@@ -122,6 +123,7 @@ def catalog_coverage(items: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def catalog_price_deviation(items: DataFrame, catalog: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per product: purchased lines priced away from the catalog list price, and the price ratio range."""
     priced = items.where(F.col("item_id").isNotNull() & F.col("price_in_usd").isNotNull())
     listed = catalog.where(F.col("list_price_usd").isNotNull()).select("item_id", "list_price_usd")
     ratio = F.try_divide(F.col("price_in_usd"), F.col("list_price_usd"))
@@ -138,6 +140,7 @@ def catalog_price_deviation(items: DataFrame, catalog: DataFrame, tolerance: flo
 
 
 def basket_size_distribution(staged: DataFrame) -> DataFrame:
+    """Purchase events with an order id by number of product lines, with units and revenue."""
     lines = F.coalesce(F.array_size("items"), F.lit(0)).cast("int")
     return (
         staged.where((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull())
@@ -151,6 +154,7 @@ def basket_size_distribution(staged: DataFrame) -> DataFrame:
 
 
 def product_view_conversion(staged: DataFrame, items: DataFrame) -> DataFrame:
+    """Per product: item views, add-to-cart events, orders bought in, and the view-to-purchase rate."""
     name = F.col("event_name")
     interest = (
         staged.where(F.col("param_item_id").isNotNull() & name.isin("view_item", "add_to_cart"))

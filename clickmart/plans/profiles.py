@@ -67,6 +67,7 @@ def merge_profiles(spark: SparkSession, path: str, delivery: DataFrame) -> DataF
 
 
 def latest_version(spark: SparkSession, versions: str) -> str | None:
+    """Newest complete version folder below ``versions``, or None."""
     if not path_exists(spark, versions):
         return None
     jvm = spark.sparkContext._jvm

@@ -23,6 +23,7 @@ def _day() -> F.Column:
 
 
 def rolling_7day_metrics(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Sessions, purchases, revenue and conversion over the seven calendar days ending on each date."""
     w = Window.orderBy(_day()).rangeBetween(-(days - 1), 0)
     sessions = F.sum("total_sessions").over(w)
     purchases = F.sum("total_purchases").over(w)
@@ -37,6 +38,7 @@ def rolling_7day_metrics(daily: DataFrame, days: int = 7) -> DataFrame:
 
 
 def week_over_week_change(daily: DataFrame) -> DataFrame:
+    """Each day's sessions and revenue against the same weekday one week earlier."""
     prior = daily.select(
         F.date_add("event_date", 7).alias("event_date"),
         F.col("total_sessions").alias("_ps"),

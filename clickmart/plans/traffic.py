@@ -21,6 +21,7 @@ def _session_key_complete() -> F.Column:
 
 
 def sessions_by_device(sessions: DataFrame) -> DataFrame:
+    """Daily sessions, bounces and converting sessions per device category."""
     return sessions.groupBy("event_date", "device_category").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("is_bounced").alias("bounced"),
@@ -30,6 +31,7 @@ def sessions_by_device(sessions: DataFrame) -> DataFrame:
 
 
 def traffic_source_performance(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Sessions, bounces, orders and revenue per traffic source and medium."""
     keys = ["traffic_source", "traffic_medium"]
     s = sessions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -79,6 +81,7 @@ def country_revenue(transactions: DataFrame) -> DataFrame:
 
 
 def new_vs_returning(sessions: DataFrame) -> DataFrame:
+    """Daily sessions and conversions of first and returning visits, by session number."""
     n = F.col("ga_session_number")
     visitor_type = F.when(n == 1, "new").when(n > 1, "returning").otherwise("unknown")
     return sessions.groupBy("event_date", visitor_type.alias("visitor_type")).agg(
@@ -90,6 +93,7 @@ def new_vs_returning(sessions: DataFrame) -> DataFrame:
 
 
 def engagement_by_date(sessions: DataFrame) -> DataFrame:
+    """Daily share of engaged sessions and mean longest engagement time."""
     return sessions.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("is_engaged") == 1).alias("engaged_sessions"),
@@ -124,6 +128,7 @@ def funnel_by_device(funnel: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def cart_abandonment(funnel: DataFrame) -> DataFrame:
+    """Daily sessions that added to cart or began checkout without purchasing."""
     cart, checkout, bought = F.col("step_add_to_cart"), F.col("step_begin_checkout"), F.col("step_purchase")
     return funnel.groupBy("event_date").agg(
         F.count_if(cart).alias("carts"),
@@ -180,6 +185,7 @@ def page_popularity(staged: DataFrame) -> DataFrame:
 
 
 def referrer_hosts(staged: DataFrame) -> DataFrame:
+    """Events, session starts, sessions and visitors per referring host."""
     session_key = F.when(_session_key_complete(), F.struct(*SESSION_KEYS))
     return (
         staged.where(F.col("page_referrer").isNotNull())
@@ -194,6 +200,7 @@ def referrer_hosts(staged: DataFrame) -> DataFrame:
 
 
 def hourly_traffic(staged: DataFrame) -> DataFrame:
+    """Events, session starts, purchases and visitors per hour of the shop's day."""
     return staged.groupBy(shop_hour("event_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_name") == "session_start").alias("session_starts"),
@@ -203,6 +210,7 @@ def hourly_traffic(staged: DataFrame) -> DataFrame:
 
 
 def session_duration_by_date(staged: DataFrame) -> DataFrame:
+    """Per day: sessions, single-event sessions, and mean and longest session length."""
     ev = _session_events(staged)
     per_session = ev.groupBy(*SESSION_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
