@@ -188,11 +188,12 @@ def time_to_first_purchase(sessions: DataFrame) -> DataFrame:
     s = sessions.where(F.col("user_pseudo_id").isNotNull())
     firsts = s.groupBy("user_pseudo_id").agg(
         F.min("session_start_ts").alias("first_seen"),
-        F.min_by("event_date", "session_start_ts").alias("_first_date"),
+        # Sessions starting at the same instant are ordered by date, so the pick is repeatable.
+        F.min_by("event_date", F.struct("session_start_ts", "event_date")).alias("_first_date"),
         F.min(F.when(F.col("has_purchase"), F.col("session_start_ts"))).alias("first_buy"),
         F.min_by(
             F.when(F.col("has_purchase"), F.col("event_date")),
-            F.when(F.col("has_purchase"), F.col("session_start_ts")),
+            F.when(F.col("has_purchase"), F.struct("session_start_ts", "event_date")),
         ).alias("_buy_date"),
     ).where(F.col("first_buy").isNotNull())
     counted = (
