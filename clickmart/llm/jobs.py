@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm.columns import words
 from clickmart.llm.license_scan import find_licenses
 from clickmart.llm.line_dedup import drop_repeated_lines
+from clickmart.llm.near_duplicates import group_near_duplicates
 from clickmart.llm.quality_rules import apply_rules
+from clickmart.llm.sentence_pieces import encode_texts, piece_text
 from clickmart.llm.shard_table import assign_shards
 from clickmart.llm.source_mix import join_plan, plan_mix, times_taken
 
@@ -22,6 +26,19 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(read_documents(spark, data_dir)).drop("text", "lang", "source", "n_chars")
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, and whether decoding them restores its text."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_texts(read_documents(spark, data_dir), model)
+    restored = piece_text(F.col("token_ids"), model).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "n_tokens", "token_ids", restored.alias("restored"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their four-word shingles."""
+    return group_near_duplicates(read_documents(spark, data_dir), width=4)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document has."""
     return drop_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "n_lines_removed", "text")
