@@ -29,8 +29,7 @@ def scratch_prefix(df: DataFrame) -> str:
     return prefix
 
 
-def with_results(df: DataFrame, names: list[str], results: dict[str, Column]) -> DataFrame:
-    """Columns ``names`` of ``df``, then result columns; a column named like a result gives way to it."""
-    taken = {name.lower() for name in results}
-    kept = [F.col(f"`{name}`") for name in names if name.lower() not in taken]
-    return df.select(*kept, *(value.alias(name) for name, value in results.items()))
+def broadcast_if_few(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` stored, and marked for broadcast if it has at most ``rows`` rows; else Spark joins it as it sees fit."""
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= rows else df

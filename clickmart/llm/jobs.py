@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm.columns import words
+from clickmart.llm.compression_classifier import fit_classifier
+from clickmart.llm.embedding_index import group_near_vectors
 from clickmart.llm.license_scan import find_licenses
 from clickmart.llm.line_dedup import drop_repeated_lines
 from clickmart.llm.near_duplicates import group_near_duplicates
@@ -61,3 +63,18 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard, of 64, that each document belongs to."""
     shards = [f"shard-{n:02d}" for n in range(64)]
     return assign_shards(read_documents(spark, data_dir).select("doc_id"), shards)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return group_near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ones."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    model = fit_classifier(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

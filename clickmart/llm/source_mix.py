@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickmart.config import shared_root
+from clickmart.llm.columns import broadcast_if_few
 from clickmart.operators.ranking import global_row_number
 
 BUCKETS = 1024  # a histogram splits a source, or one of its buckets, into so many parts
@@ -115,7 +116,6 @@ def times_taken(doc_id: Column) -> Column:
     return (F.col("whole_passes") + (_place(doc_id) < F.col("below")).cast("long")).cast("int")
 
 
-def join_plan(docs: DataFrame, plan: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
-    """``docs`` beside the plan's row of their source; the plan is broadcast if it has few enough rows."""
-    plan = plan.checkpoint()
-    return _by_source(docs, F.broadcast(plan) if plan.count() <= broadcast_rows else plan)
+def join_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` beside the plan's row of their source."""
+    return _by_source(docs, broadcast_if_few(plan))
