@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.config import shared_root
-from clickmart.llm.columns import broadcast_if_few
+from clickmart.llm.columns import deal_to_blocks
 from clickmart.llm.components import group_links
 
 CELL_ROWS = 1000  # the codebooks grow with the table so that cells hold about so many vectors
@@ -153,23 +153,7 @@ def group_near_vectors(
     visits = F.transform("cells", lambda cell: F.struct(cell.alias("cell"), F.lit(False).alias("resident")))
     spread = placed.select("label", "id", "copies", "embedding", F.explode(F.concat(F.array(stays), visits)).alias("at"))
     spread = spread.select("label", "id", "copies", "embedding", "at.*")
-    full = (
-        spread.groupBy("label", "cell")
-        .agg(F.count_if("resident").alias("stay"), F.count_if(~F.col("resident")).alias("come"))
-        .select("label", "cell", *(F.ceil(F.col(n) / BLOCK_ROWS).cast("int").alias(n) for n in ("stay", "come")))
-        .where("stay > 1 or come > 1")
-    )
-    # residents are dealt to blocks and meet every block of visitors, and the other way round
-    stay, come, place = F.coalesce("stay", F.lit(1)), F.coalesce("come", F.lit(1)), F.xxhash64("id")
-    mine = F.when(F.col("resident"), F.pmod(place, stay)).otherwise(F.pmod(place, come))
-    blocks = F.sequence(F.lit(0), F.when(F.col("resident"), come).otherwise(stay) - 1)
-    dealt = (
-        spread.join(broadcast_if_few(full), ["label", "cell"], "left")
-        .select("label", "cell", "resident", "id", "copies", "embedding", mine.alias("mine"), F.explode(blocks).alias("met"))
-        .withColumn("stay", F.when(F.col("resident"), F.col("mine")).otherwise(F.col("met")))
-        .withColumn("come", F.when(F.col("resident"), F.col("met")).otherwise(F.col("mine")))
-        .drop("mine", "met")
-    )
+    dealt = deal_to_blocks(spread, ["label", "cell"], BLOCK_ROWS)
     found = (
         dealt.groupBy("label", "cell", "stay", "come")
         .applyInArrow(lambda block: _compare(block, width, cosine), "id long, links long, root long")

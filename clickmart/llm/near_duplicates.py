@@ -13,13 +13,16 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.config import shared_root
+from clickmart.llm.columns import deal_to_blocks
 from clickmart.llm.components import group_links
 
 BANDS, ROWS = 20, 4  # two texts with similarity 0.8 miss each other in 3 of 100,000 cases
+BLOCK_ROWS = 128  # documents of a bucket that are compared with so many others at a time
 SLICE_BYTES = 4_000_000  # so much text is hashed at once
 
 _random = np.random.default_rng(20)
@@ -140,6 +143,38 @@ def _compare(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return joined.select("id", "other", overlap("text", "other_text").alias("o")).select("id", "other", "o.*")
 
 
+def _links_in_block(block: pa.Table, width: int, percent: int) -> pa.Table:
+    """Links between the visitors and the residents of a block of one bucket.
+
+    Distances, 1 - shared / total, obey the triangle inequality: documents
+    whose distances to the hub differ by more than a link's can't be linked.
+    Pairs that are united already are left out, and pairs that share several
+    buckets are compared in the first.
+    """
+    guests, here = (block.filter(pc.equal(block["resident"], side)) for side in (False, True))
+    (ids, roots, far, buckets), (ids2, roots2, far2, buckets2) = (
+        (*(t[name].to_numpy() for name in ("id", "root", "distance")), np.stack(t["buckets"].to_numpy()) if len(t) else None)
+        for t in (guests, here)
+    )
+    found = []
+    if len(ids) and len(ids2):
+        possible = (roots[:, None] != roots2) & (np.abs(far[:, None] - far2) <= 1 - percent / 100 + 1e-9)
+        common = buckets[:, None, :] == buckets2[None]
+        place = common.argmax(axis=2)
+        possible &= np.take_along_axis(buckets, place, 1) == block["bucket"][0].as_py()
+        possible &= common.any(axis=2)
+        pairs = np.argwhere(possible)
+        if len(pairs):
+            sets, sets2 = (shingle_sets(t["text"].combine_chunks(), width) for t in (guests, here))
+            for i, j in pairs:
+                a, b = sets[i], sets2[j]
+                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
+                    shared = len(np.intersect1d(a, b, assume_unique=True))
+                    if 100 * shared >= percent * (len(a) + len(b) - shared):
+                        found.append((ids[i], ids2[j]))
+    return pa.table({"id": pa.array([a for a, _ in found], pa.int64()), "other": pa.array([b for _, b in found], pa.int64())})
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -150,8 +185,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Documents with equal sets stand for each other, so copies are compared
     once. In each bucket everything is first compared with one document, the
-    hub. What is linked with it needs no more, unless another document is
-    nearly similar enough to the hub to be linked with something around it.
+    hub; what is not linked with it is then compared with the others, in
+    blocks that give only their links.
 
     Null and empty texts are linked with nothing. Rows without a ``doc_id``
     have no component and are kept. Rows that share an id count as one
@@ -172,38 +207,43 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .checkpoint()
     )
     members = classes.select("id", "n", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
+    around = members.join(shared, "bucket").checkpoint()
+    # A document that shares large buckets is in the middle of its group, where most others link with it.
+    central = around.groupBy("id").agg(F.sum("size").alias("weight")).checkpoint()
     hubs = (
-        members.groupBy("bucket")
-        .agg(F.min("id").alias("other"), F.max("id").alias("last"))
-        .where("other < last")
-        .drop("last")
+        around.join(central, "id")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("weight", -F.col("id"))).alias("hub"))
+        .select("bucket", (-F.col("hub.col2")).alias("other"))
         .checkpoint()
     )
-    around = members.join(hubs, "bucket").select("bucket", "id", "n", "other").checkpoint()
+    around = around.join(hubs, "bucket").select("bucket", "id", "n", "other").checkpoint()
     first = _compare(around.where("id != other").select("id", "other").distinct(), docs, width).checkpoint()
     linked = 100 * F.col("shared") >= percent * F.col("total")
     roots = group_links(first.where(linked).select("id", "other"))
 
-    # Distances 1 - shared / total obey the triangle inequality: two documents of a
-    # bucket can only be linked if their distances to the hub differ by no more than a link's.
+    # What a hub is not linked with may be linked with something else in the bucket.
     far = first.select("id", "other", (1 - F.col("shared") / F.col("total")).alias("distance"))
     placed = (
         around.join(far, ["id", "other"], "left")
         .join(roots, "id", "left")
-        .select("bucket", "id", "n", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("root", "id").alias("root"))
+        .select("bucket", "id", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("root", "id").alias("root"))
+        .checkpoint()
     )
     link = 1 - percent / 100
-    rest = placed.where(F.col("distance") > link).checkpoint()
-    near = placed.join(rest.select("bucket").distinct(), "bucket", "left_semi").checkpoint()
-    one, two = rest.alias("one"), near.alias("two")
-    possible = (
-        (F.col("one.bucket") == F.col("two.bucket"))
-        & (F.col("one.root") != F.col("two.root"))
-        & (F.abs(F.col("one.distance") - F.col("two.distance")) <= link + 1e-9)
-        & (100 * F.least("one.n", "two.n") >= percent * F.greatest("one.n", "two.n"))
+    mixed = placed.groupBy("bucket").agg(F.max("distance").alias("most"), F.min("root").alias("a"), F.max("root").alias("b"))
+    mixed = mixed.where((F.col("most") > link) & (F.col("a") < F.col("b"))).select("bucket").checkpoint()
+    sides = F.when(F.col("distance") > link, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    spread = placed.join(mixed, "bucket").select("*", F.explode(sides).alias("resident"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    second = (
+        deal_to_blocks(spread, ["bucket"], BLOCK_ROWS)
+        .join(classes.select("id", "buckets"), "id")
+        .join(texts, "id")
+        .groupBy("bucket", "stay", "come")
+        .applyInArrow(lambda block: _links_in_block(block, width, percent), "id long, other long")
     )
-    more = one.join(two, possible).select(F.least("one.id", "two.id").alias("id"), F.greatest("one.id", "two.id").alias("other"))
-    second = _compare(more.distinct().checkpoint(), docs, width).where(linked).select("id", "other")
     roots = group_links(first.where(linked).select("id", "other").unionByName(second))
 
     class_of = classes.select("digest", F.col("id").alias("class_id"))
