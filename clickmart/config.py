@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job assumes: UTC session zone and adaptive execution.
+    """Pin what every job assumes: UTC session zone, adaptive execution and a checkpoint folder.
 
     The export's instants are UTC epoch microseconds; reading them in another
     session zone would shift hours and, for the shop-zone reports, dates.
@@ -17,6 +17,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    shared_root(spark)
     return spark
 
 
@@ -36,10 +37,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="clickmart-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickmart-"))  # Spark makes a folder in it, which later calls find
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart import config
 from clickmart.operators import checks, facts, refresh
@@ -152,18 +153,15 @@ def daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per declared check: ``(table_name, column_name, check_name, failures, passed)``."""
+    """Build the fact tables, run every declared check over what is stored, and mark the run passed or failed.
+
+    One row per check: ``(table_name, column_name, check_name, failures, passed)``.
+    """
     i = Inputs(spark, data_dir)
-    return checks.run_checks(
-        {
-            "stg_events": i.staged,
-            "fct_sessions": i.sessions,
-            "fct_transactions": i.transactions,
-            "fct_items": i.items,
-            "fct_funnel": i.funnel,
-            "fct_daily_metrics": i.daily,
-        }
-    )
+    root = config.new_work_dir(spark, "checked")
+    refresh.full_refresh(spark, i.raw, root)
+    stored = {table: refresh.read_fact(spark, root, table) for table in refresh.FACT_TABLES}
+    return checks.mark_run(checks.run_checks({"stg_events": i.staged, **stored}).checkpoint(), root)
 
 
 def staging_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,9 +514,14 @@ def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the snapshot deliveries into a stored profile table and return it."""
-    i = Inputs(spark, data_dir)
-    return profiles.merge_profiles(spark, config.new_work_dir(spark, "profiles"), i.table("user_snapshots"))
+    """Merge the snapshots into a stored profile table, one month of updates after the other, and return it."""
+    snapshots = Inputs(spark, data_dir).table("user_snapshots")
+    month = F.left("last_updated_date", F.lit(6))
+    folder = config.new_work_dir(spark, "profiles")
+    profile = None
+    for (delivered,) in snapshots.select(month).distinct().sort(month).collect():
+        profile = profiles.merge_profiles(spark, folder, snapshots.where(month.eqNullSafe(F.lit(delivered))))
+    return profile if profile is not None else profiles.merge_profiles(spark, folder, snapshots)
 
 
 def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

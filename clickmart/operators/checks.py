@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.operators.storage import touch
+
 # (table, column, check) as declared for the pipeline's tables.
 DECLARED_CHECKS = (
     ("stg_events", "event_date", "not_null"),
@@ -94,6 +96,13 @@ def run_checks(tables: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFram
     )
 
 
+def mark_run(results: DataFrame, folder: str) -> DataFrame:
+    """Leave ``_CHECKS_PASSED`` or ``_CHECKS_FAILED`` in the run's folder, for whatever publishes its tables."""
+    failed = not results.where(~F.col("passed")).isEmpty()
+    touch(results.sparkSession, f"{folder}/{'_CHECKS_FAILED' if failed else '_CHECKS_PASSED'}")
+    return results
+
+
 def assert_passed(results: DataFrame) -> DataFrame:
     """Raise ``ChecksFailed`` if any check failed; return the results otherwise."""
     failed = results.where(~F.col("passed")).collect()

@@ -45,8 +45,8 @@ CLUSTER_COLUMNS = {
 
 
 def _any(pred) -> F.Column:
-    """1 when some row satisfies ``pred``, else 0; a NULL predicate counts as false."""
-    return F.max(F.when(pred, 1).otherwise(0))
+    """Whether some row satisfies ``pred``; a NULL predicate counts as false."""
+    return F.coalesce(F.bool_or(pred), F.lit(False))
 
 
 def build_sessions(staged: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def build_sessions(staged: DataFrame) -> DataFrame:
             F.max("traffic_source").alias("traffic_source"),
             F.max("traffic_medium").alias("traffic_medium"),
             F.min("event_timestamp").alias("session_start_ts"),
-            (_any(name != "session_start") == 0).alias("is_bounced"),
-            (_any(name == "purchase") == 1).alias("has_purchase"),
+            (~_any(name != "session_start")).alias("is_bounced"),
+            _any(name == "purchase").alias("has_purchase"),
         )
     )
 
@@ -131,7 +131,7 @@ def build_funnel(staged: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
     return (
         staged.where(F.col("ga_session_id").isNotNull() & name.isin(*steps))
         .groupBy(parse_date("event_date").alias("event_date"), "user_pseudo_id", "ga_session_id")
-        .agg(*[(_any(name == s) == 1).alias(f"step_{s}") for s in steps])
+        .agg(*[_any(name == s).alias(f"step_{s}") for s in steps])
     )
 
 

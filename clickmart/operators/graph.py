@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickmart.config import shared_root
 
 
-def connected_components(browsers: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(browsers: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label of every browser in a browser-customer graph.
 
     ``edges`` has columns ``(browser, customer)``. The label is the smallest
@@ -26,7 +26,7 @@ def connected_components(browsers: DataFrame, edges: DataFrame, max_rounds: int
     shared_root(browsers.sparkSession)
     linked = edges.select("browser").distinct()
     labels = linked.select("browser", F.col("browser").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         per_customer = edges.join(labels, "browser").groupBy("customer").agg(F.min("label").alias("clabel"))
         offered = edges.join(per_customer, "customer").groupBy("browser").agg(F.min("clabel").alias("offer"))
         updated = (
@@ -51,7 +51,6 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """PageRank of ``nodes(node)`` over weighted ``edges(src, dst, weight)``.
 
@@ -69,7 +68,7 @@ def page_rank(
     )
     dangling = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti").checkpoint(eager=True)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         spread = (
             transitions.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy("dst")

@@ -20,8 +20,11 @@ from clickmart.operators import facts
 from clickmart.operators.staging import stage_events
 from clickmart.operators.storage import (
     MergeResult,
+    entries,
+    is_complete,
     merge_days,
     path_exists,
+    touch,
     write_table,
 )
 from clickmart.sources import schemas
@@ -35,6 +38,7 @@ TABLE_SCHEMAS = {
     "fct_funnel": schemas.FUNNEL,
     "fct_daily_metrics": schemas.DAILY_METRICS,
 }
+FINISHED = "_FINISHED"  # marks the folder of a run that has published every table
 EVENT_BUILDERS = {
     "fct_sessions": facts.build_sessions,
     "fct_transactions": facts.build_transactions,
@@ -91,21 +95,36 @@ def full_refresh(
 
     Returns ``(table_name, event_date, row_count)`` read back from storage.
     """
+    run = _open_run(spark, root, "rebuild", resume=False)
     staged = stage_events(delivered(raw, delivered_by))
     for table in tables:
-        if table == "fct_daily_metrics":
-            continue
-        built = EVENT_BUILDERS[table](staged)
-        write_table(built, table_location(root, table), facts.CLUSTER_COLUMNS[table])
-    if "fct_daily_metrics" in tables:
-        write_table(
-            daily_from_stored(spark, root),
-            table_location(root, "fct_daily_metrics"),
-            facts.CLUSTER_COLUMNS["fct_daily_metrics"],
-        )
+        _rebuild(spark, staged, root, table)
+    touch(spark, f"{run}/{FINISHED}")
     return stored_day_counts(spark, root, tables)
 
 
+def _rebuild(spark: SparkSession, staged: DataFrame, root: str, table: str) -> None:
+    """Replace one table by what all staged events give; daily metrics come from the stored tables."""
+    built = daily_from_stored(spark, root) if table == "fct_daily_metrics" else EVENT_BUILDERS[table](staged)
+    write_table(built, table_location(root, table), facts.CLUSTER_COLUMNS[table])
+
+
+def _open_run(spark: SparkSession, root: str, name: str, resume: bool = True) -> str:
+    """The folder of a run called ``name``: the newest one if it stopped part-way, else a new one.
+
+    Runs are numbered. A run that stopped is only taken up again while
+    nothing has changed the tables since; after any later run or rebuild its
+    staged copies are out of date, so it starts anew.
+    """
+    runs = f"{root}/_runs"
+    earlier = [entry for entry in entries(spark, runs) if entry[:6].isdigit()]
+    if resume and earlier and earlier[-1][7:] == name and not path_exists(spark, f"{runs}/{earlier[-1]}/{FINISHED}"):
+        return f"{runs}/{earlier[-1]}"
+    run = f"{runs}/{int(earlier[-1][:6]) + 1 if earlier else 1:06d}-{name}"
+    touch(spark, f"{run}/_STARTED")
+    return run
+
+
 def stored_day_counts(spark: SparkSession, root: str, tables=FACT_TABLES) -> DataFrame:
     """Rows stored per table and day."""
     parts = [
@@ -133,22 +152,23 @@ def incremental_refresh(
 ) -> list[MergeResult]:
     """Bring the tables under ``root`` up to date as of a day.
 
-    A missing table is built in full. Otherwise the table's source is built
-    from the lookback slice and upserted by its merge key; a table whose
-    stored key matches several source rows is left unchanged and reported as
-    failed. Rerunning with the same ``as_of`` (and ``run_id``) resumes an
-    interrupted run from the steps it had finished.
+    A table that is missing, or whose first build was cut off, is built in
+    full when its turn comes. Otherwise the table's source is built from the
+    lookback slice and upserted by its merge key; a table whose stored key
+    matches several source rows is left unchanged and reported as failed.
+
+    A run that stopped part-way is taken up where it stopped by calling again
+    with the same ``as_of`` (and ``run_id``). Once a run has finished, the
+    next call is a new run, which picks up what was delivered since.
     """
-    run = f"{root}/_runs/{run_id or date_text(as_of)}"
+    run = _open_run(spark, root, run_id or date_text(as_of))
     staged = lookback_slice(raw, as_of, lookback_days, delivered_by)
     cutoff = lookback_cutoff(as_of, lookback_days)
     results = []
-    missing = [t for t in FACT_TABLES if not path_exists(spark, table_location(root, t))]
-    if missing:
-        full_refresh(spark, delivered(raw, delivered_by), root, tables=tuple(missing))
-        results.extend(MergeResult(t, "rebuilt", 0, "table was missing") for t in missing)
     for table in FACT_TABLES:
-        if table in missing:
+        if not is_complete(spark, table_location(root, table)):
+            _rebuild(spark, stage_events(delivered(raw, delivered_by)), root, table)
+            results.append(MergeResult(table, "rebuilt", 0, "table was missing"))
             continue
         if table == "fct_daily_metrics":
             sessions = read_fact(spark, root, "fct_sessions").where(F.col("event_date") >= F.lit(cutoff))
@@ -171,5 +191,6 @@ def incremental_refresh(
                 on_step,
             )
         )
+    touch(spark, f"{run}/{FINISHED}")
     return results
 

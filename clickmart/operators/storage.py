@@ -47,21 +47,26 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``, in order; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` committed (its _SUCCESS file exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
 def _laid_out(df: DataFrame, cluster_by) -> DataFrame:
-    """Rows range-partitioned and sorted by day, then by the cluster columns.
+    """Rows brought together by day and sorted by the cluster columns within each task.
 
-    Range partitioning splits a large day over several tasks and gives each
-    task a contiguous run of days, so the write makes about one file per
-    task instead of one per task and day, and rows within a day come out in
-    cluster order. The partition count is left to adaptive execution.
+    Adaptive execution splits a day that is larger than the advisory
+    partition size over several tasks, and puts small days together, so the
+    write makes files of about that size. The input is evaluated once.
     """
     order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return df.hint("rebalance", "event_date").sortWithinPartitions(*order)
 
 
 def write_table(df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite") -> None:
@@ -166,6 +171,7 @@ def merge_days(
     """
     staged = f"{run_dir}/merged"
     published = f"{run_dir}/_PUBLISHED"
+    made = []  # copies of this call, which go once the days are published
     notify = on_step or (lambda *_: None)
     if path_exists(spark, published):
         return MergeResult(table, "skipped", 0, "already published by this run")
@@ -179,6 +185,7 @@ def merge_days(
             kept = f"{run_dir}/source"
             if not is_complete(spark, kept):
                 source.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(kept)
+                made.append(kept)
             source = spark.read.schema(schema).parquet(kept)
         # The days a source touches are few (the lookback window plus late
         # stragglers), so listing them on the driver is bounded.
@@ -192,9 +199,13 @@ def merge_days(
             )
         merged = upsert(target, source, keys, null_safe)
         write_table(merged, staged, cluster_by)
+        made.append(staged)
         notify(table, "staged")
     merged_days = spark.read.schema(schema).parquet(staged).select(*[f.name for f in schema.fields])
     overwrite_days(merged_days, path, cluster_by, laid_out=True)
     notify(table, "published")
     touch(spark, published)
+    for folder in made:
+        fs, p = _fs_path(spark, folder)
+        fs.delete(p, True)
     return MergeResult(table, "resumed" if resumed else "merged", len(days))

@@ -10,56 +10,22 @@ from clickmart.functions.dates import month_start, parse_date
 from clickmart.plans.traffic import page_views
 
 
-def approx_daily_visitors(raw: DataFrame, lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
-    """Distinct browsers and customers per day and for the whole period.
+def approx_daily_visitors(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct browsers and customers per day and for the whole period, in one pass.
 
-    Each day keeps one HyperLogLog sketch per column (about 0.8% standard
-    error at ``lg_k`` 14); the period row merges the day sketches, so the raw
-    rows are read once. Days whose estimate is below ``exact_below`` are
-    recounted exactly from their own rows, which keeps small counts exact at
-    a cost bounded by ``exact_below`` distinct values per such day.
+    Each day keeps one theta sketch per column, and the period row unites the
+    day sketches. A sketch holds up to 2^``lg_k`` values as they are, so small
+    counts are exact; beyond that the standard error is about 0.8% at 14.
     """
-    day = parse_date("event_date").alias("event_date")
-    sketches = raw.groupBy(day).agg(
-        F.hll_sketch_agg("user_pseudo_id", lg_k).alias("_v"),
-        F.hll_sketch_agg("user_id", lg_k).alias("_c"),
+    sketches = raw.groupBy(parse_date("event_date").alias("event_date")).agg(
+        F.theta_sketch_agg("user_pseudo_id", lg_k).alias("v"), F.theta_sketch_agg("user_id", lg_k).alias("c")
     )
-    daily = sketches.select(
-        "event_date",
-        F.hll_sketch_estimate("_v").alias("visitors"),
-        F.hll_sketch_estimate("_c").alias("customers"),
-    )
-    whole = sketches.agg(
-        F.hll_sketch_estimate(F.hll_union_agg("_v", True)).alias("visitors"),
-        F.hll_sketch_estimate(F.hll_union_agg("_c", True)).alias("customers"),
-    ).select(F.lit(None).cast("date").alias("event_date"), "visitors", "customers")
-    small_days = daily.where((F.col("visitors") < exact_below) | (F.col("customers") < exact_below)).select(
-        "event_date"
-    )
-    # Rows of small days only: their distinct values are bounded by exact_below per day.
-    small_rows = raw.withColumn("event_date", parse_date("event_date")).join(
-        F.broadcast(small_days), "event_date", "left_semi"
-    )
-    exact = small_rows.groupBy("event_date").agg(
-        F.count_distinct("user_pseudo_id").alias("_ev"), F.count_distinct("user_id").alias("_ec")
-    )
-    fixed = daily.join(exact, "event_date", "left").select(
-        "event_date",
-        F.when(F.col("visitors") < exact_below, F.col("_ev")).otherwise(F.col("visitors")).cast("long").alias("visitors"),
-        F.when(F.col("customers") < exact_below, F.col("_ec")).otherwise(F.col("customers")).cast("long").alias(
-            "customers"
-        ),
-    )
-    # A whole period below the threshold means every day was small, so the
-    # small-day rows are then all the rows and their exact count is the answer.
-    whole_v = small_rows.agg(F.count_distinct("user_pseudo_id")).scalar()
-    whole_c = small_rows.agg(F.count_distinct("user_id")).scalar()
-    whole_fixed = whole.select(
-        "event_date",
-        F.when(F.col("visitors") < exact_below, whole_v).otherwise(F.col("visitors")).cast("long").alias("visitors"),
-        F.when(F.col("customers") < exact_below, whole_c).otherwise(F.col("customers")).cast("long").alias("customers"),
-    )
-    return fixed.unionByName(whole_fixed)
+    # one row per day, stored so that both results read the events once
+    sketches = sketches.checkpoint()
+    whole = sketches.agg(F.theta_union_agg("v", lg_k).alias("v"), F.theta_union_agg("c", lg_k).alias("c"))
+    both = sketches.unionByName(whole.select(F.lit(None).cast("date").alias("event_date"), "v", "c"))
+    visitors, customers = (F.coalesce(F.theta_sketch_estimate(n), F.lit(0)).cast("long") for n in ("v", "c"))
+    return both.select("event_date", visitors.alias("visitors"), customers.alias("customers"))
 
 
 def approx_order_value_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:

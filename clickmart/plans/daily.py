@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ def daily_run(
     Missing tables are built in full, present ones refreshed incrementally.
     Returns one row per step: each table's refresh outcome
     (``refresh:<table>``), each declared check (``check:<table>.<column>:<check>``,
-    with its failure count), each dashboard result (its row count, and the
-    figure itself for the one-number cards) and a final ``run`` row that is
-    ``failed`` when a refresh or a check failed. Checks read whole tables.
+    with its failure count), each dashboard result (its row count, and its rows
+    as JSON), the folder that keeps these results as tables, and a final
+    ``run`` row that is ``failed`` when a refresh or a check failed. Checks
+    read whole tables.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     outcome = refresh.incremental_refresh(spark, raw, root, as_of)
@@ -56,16 +58,14 @@ def daily_run(
             F.when(F.col("passed"), "passed").otherwise("failed").alias("value"),
         )
     )
+    folder = f"{root}/dashboard/{uuid.uuid4().hex[:12]}"
     for name, df in dashboard(stored).items():
-        if len(df.columns) == 1:
-            summary = df.select(
-                F.lit(name).alias("result"), F.lit(1).cast("long").alias("rows"), F.col(df.columns[0]).cast("string").alias("value")
-            )
-        else:
-            summary = df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("result"), "rows", F.lit(None).cast("string").alias("value")
-            )
-        steps = steps.unionByName(summary)
+        df.write.parquet(f"{folder}/{name}")
+        kept = spark.read.parquet(f"{folder}/{name}")
+        # ten products, seven steps or one row per day: few enough for one value
+        rows = F.to_json(F.sort_array(F.collect_list(F.struct(*df.columns))))
+        steps = steps.unionByName(kept.agg(F.lit(name).alias("result"), F.count(F.lit(1)).alias("rows"), rows.alias("value")))
+    steps = steps.unionByName(spark.createDataFrame([("dashboard", 10, folder)], schema))
     failed = any(r.status == "failed" for r in outcome) or checked.where(~F.col("passed")).count() > 0
     status = spark.createDataFrame([("run", 0, "failed" if failed else "passed")], schema)
     return steps.unionByName(status)

@@ -191,7 +191,7 @@ def journey_transitions(raw: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def markov_channel_attribution(
-    raw: DataFrame, sessions: DataFrame, transactions: DataFrame, tolerance: float = 1e-12, max_rounds: int = 64
+    raw: DataFrame, sessions: DataFrame, transactions: DataFrame, tolerance: float = 1e-12
 ) -> DataFrame:
     """Credit conversions and revenue to channels by their removal effect in a first-order Markov model.
 
@@ -226,7 +226,7 @@ def markov_channel_attribution(
         .checkpoint(eager=True)
     )
     previous = None
-    for _ in range(max_rounds):
+    while True:
         left = matrix.select("removed", "src", F.col("dst").alias("mid"), "p")
         right = matrix.select("removed", F.col("src").alias("mid"), F.col("dst").alias("to"), F.col("p").alias("q"))
         matrix = (

@@ -133,3 +133,51 @@ def test_lookback_filter_reaches_the_scan(spark, workdir):
 
     plan = refresh.lookback_slice(read_events(spark, path), "2021-01-05")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "event_date" in plan.split("PushedFilters")[1][:200]
+
+
+def test_second_refresh_of_a_day_takes_new_deliveries(spark, workdir):
+    built(spark, workdir)
+    refresh.incremental_refresh(spark, frame(spark, golden_rows()), workdir, "2021-01-05")
+    rows = golden_rows() + [event(2, 15, 0, "u8", 800, "session_start")]
+    results = refresh.incremental_refresh(spark, frame(spark, rows), workdir, "2021-01-05")
+    assert {r.status for r in results} == {"merged"}
+    assert sessions_on(spark, workdir, D2) == 4
+
+
+def test_full_rebuild_discards_an_unfinished_refresh(spark, workdir):
+    built(spark, workdir)
+
+    def stop(table, step):
+        raise Stop()
+
+    with pytest.raises(Stop):
+        refresh.incremental_refresh(spark, frame(spark, golden_rows()), workdir, "2021-01-05", on_step=stop)
+    rows = golden_rows() + [event(2, 15, 0, "u8", 800, "session_start")]
+    built(spark, workdir, rows)
+    refresh.incremental_refresh(spark, frame(spark, rows), workdir, "2021-01-05")
+    assert sessions_on(spark, workdir, D2) == 4
+
+
+def test_half_written_and_missing_tables_are_built_in_their_turn(spark, workdir):
+    first = refresh.table_location(workdir, "fct_sessions")
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{first}/event_date=2021-01-01")
+    rows = golden_rows() + [event(2, 15, 0, "u8", 800, "session_start")]
+    results = refresh.incremental_refresh(spark, frame(spark, rows), workdir, "2021-01-05")
+    assert {r.status for r in results} == {"rebuilt"}
+    daily = refresh.read_fact(spark, workdir, "fct_daily_metrics").where(F.col("event_date") == D2).first()
+    assert daily.total_sessions == sessions_on(spark, workdir, D2) == 4
+
+
+def test_large_day_is_written_by_several_tasks(spark, workdir):
+    from clickmart.operators.storage import write_table
+
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.lit(D1).alias("event_date"), F.xxhash64("id").alias("k"))
+        write_table(rows, f"{workdir}/large", ["k"])
+    finally:
+        spark.conf.set(setting, before)
+    files = spark.read.parquet(f"{workdir}/large").select("k", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"))
+    assert files.select("file").distinct().count() > 1
