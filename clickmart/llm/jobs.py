@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.config import shared_root
 from clickmart.llm.columns import words
 from clickmart.llm.compression_classifier import fit_classifier
 from clickmart.llm.embedding_index import group_near_vectors
@@ -20,6 +21,7 @@ from clickmart.llm.source_mix import join_plan, plan_mix, times_taken
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
