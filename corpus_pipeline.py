@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.config import new_work_dir
+from clickmart.llm.columns import words
 from clickmart.llm.line_dedup import drop_repeated_lines
 from clickmart.llm.near_duplicates import group_near_duplicates
 from clickmart.llm.quality_rules import apply_rules
-from clickmart.llm.columns import words
 from clickmart.llm.sentence_pieces import encode_texts
 from clickmart.llm.source_mix import join_plan, plan_mix, times_taken
 
@@ -35,8 +35,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    later_copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(later_copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
