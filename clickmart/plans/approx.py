@@ -51,20 +51,16 @@ def approx_order_value_quantiles(transactions: DataFrame, accuracy: int = 10_000
     )
 
 
-def approx_top_pages(staged: DataFrame, n: int = 20, min_share: float = 0.005) -> DataFrame:
-    """The most viewed pages per day, with their view counts.
+def approx_top_pages(staged: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Every page with at least ``min_share`` of its day's views, with its views and rank.
 
     Views are counted per (day, page) with map-side partial aggregation, so
-    the shuffle carries one counter per page and task, and a page holding a
-    large share of views is one counter, not a hot key. Pages below
-    ``min_share`` of the day's views are never reported; a per-day
-    ``row_number() <= n`` keeps the top of each day.
+    a page holding a large share of views is one counter per task, not a hot
+    key. Only the pages that pass, at most 1 / ``min_share`` a day, are ranked.
     """
     pv = page_views(staged).withColumn("event_date", parse_date("event_date"))
     counts = pv.groupBy("event_date", "page").agg(F.count(F.lit(1)).alias("views"))
-    day_total = F.sum("views").over(Window.partitionBy("event_date"))
-    ranked = counts.withColumn("_total", day_total).where(F.col("views") >= F.col("_total") * min_share)
-    w = Window.partitionBy("event_date").orderBy(F.col("views").desc(), "page")
-    return ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n).select(
-        "event_date", "page", "views", "rank"
-    )
+    totals = counts.groupBy("event_date").agg(F.sum("views").alias("total"))
+    often = counts.join(totals, "event_date").where(F.col("views") >= F.col("total") * min_share)
+    order = Window.partitionBy("event_date").orderBy(F.col("views").desc(), "page")
+    return often.select("event_date", "page", "views", F.row_number().over(order).cast("int").alias("rank"))

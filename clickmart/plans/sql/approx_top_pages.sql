@@ -8,6 +8,5 @@ WITH pv AS (SELECT strptime(event_date, '%Y%m%d')::DATE AS event_date,
                   WHERE event_name = 'page_view' AND page_location IS NOT NULL)),
      c AS (SELECT event_date, page, count(*) AS views FROM pv GROUP BY 1, 2),
      r AS (SELECT *, sum(views) OVER (PARTITION BY event_date) AS total FROM c)
-SELECT event_date, page, views, rank FROM (
-    SELECT event_date, page, views, (row_number() OVER (PARTITION BY event_date ORDER BY views DESC, page))::INTEGER AS rank
-    FROM r WHERE views >= total * 0.005) WHERE rank <= 20
+SELECT event_date, page, views, (row_number() OVER (PARTITION BY event_date ORDER BY views DESC, page))::INTEGER AS rank
+FROM r WHERE views >= total * 0.005
