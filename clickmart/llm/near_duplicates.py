@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.config import shared_root
-from clickmart.llm.columns import deal_to_blocks
+from clickmart.llm.columns import broadcast_if_few, deal_to_blocks
 from clickmart.llm.components import group_links
 
 BANDS, ROWS = 20, 4  # two texts with similarity 0.8 miss each other in 3 of 100,000 cases
@@ -127,6 +127,12 @@ def _sketches(texts: pa.Array, width: int) -> pa.Array:
     return pa.StructArray.from_arrays([sizes, pa.array(digests, pa.binary()), lists], ["n", "digest", "buckets"])
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the documents named in ``ids``, so that joins move no other text."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    return texts.join(broadcast_if_few(ids.distinct()), "id", "left_semi")
+
+
 def _compare(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """(id, other, shared, total) for pairs of documents: sizes of the intersection and the union of their shingle sets."""
 
@@ -137,8 +143,9 @@ def _compare(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
         total = np.array([len(a) + len(b) for a, b in both], np.int64) - shared
         return pa.StructArray.from_arrays([pa.array(shared), pa.array(total)], ["shared", "total"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    other_texts = docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
+    pairs = pairs.checkpoint()
+    texts = _texts_of(docs, pairs.select("id"))
+    other_texts = _texts_of(docs, pairs.select(F.col("other").alias("id"))).toDF("other", "other_text")
     joined = pairs.join(texts, "id").join(other_texts, "other")
     return joined.select("id", "other", overlap("text", "other_text").alias("o")).select("id", "other", "o.*")
 
@@ -235,12 +242,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     mixed = placed.groupBy("bucket").agg(F.max("distance").alias("most"), F.min("root").alias("a"), F.max("root").alias("b"))
     mixed = mixed.where((F.col("most") > link) & (F.col("a") < F.col("b"))).select("bucket").checkpoint()
     sides = F.when(F.col("distance") > link, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
-    spread = placed.join(mixed, "bucket").select("*", F.explode(sides).alias("resident"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    spread = placed.join(mixed, "bucket").select("*", F.explode(sides).alias("resident")).checkpoint()
     second = (
         deal_to_blocks(spread, ["bucket"], BLOCK_ROWS)
         .join(classes.select("id", "buckets"), "id")
-        .join(texts, "id")
+        .join(_texts_of(docs, spread.select("id")), "id")
         .groupBy("bucket", "stay", "come")
         .applyInArrow(lambda block: _links_in_block(block, width, percent), "id long, other long")
     )
