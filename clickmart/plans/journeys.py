@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickmart.config import shared_root
 from clickmart.functions.dates import parse_date
 from clickmart.functions.params import param_int, param_string
 from clickmart.operators.facts import SESSION_KEYS
@@ -46,13 +47,13 @@ def channel_attribution(raw: DataFrame, sessions: DataFrame, transactions: DataF
     """Credit each order's revenue to channels by first touch, last touch and linear rules.
 
     An order's path is its buyer's sessions that started at or before the
-    order's session, within ``lookback_days``. The join is per buyer and
-    bounded by the lookback window, never all sessions of all buyers.
+    order's session, within ``lookback_days``. Orders meet sessions in one
+    join per buyer; the three rules are then read off the same path rows.
     """
     channels = session_channels(raw)
-    sess = sessions.join(channels, _on(sessions, channels, SESSION_KEYS), "left").select(
-        *[sessions[k] for k in SESSION_KEYS],
-        sessions["session_start_ts"],
+    visits = sessions.join(channels, _on(sessions, channels, SESSION_KEYS), "left").select(
+        sessions["user_pseudo_id"],
+        F.struct(sessions["session_start_ts"], sessions["event_date"], sessions["ga_session_id"]).alias("visit"),
         F.coalesce(channels["source"], F.lit(NO_CHANNEL)).alias("source"),
         F.coalesce(channels["medium"], F.lit(NO_CHANNEL)).alias("medium"),
     )
@@ -66,48 +67,24 @@ def channel_attribution(raw: DataFrame, sessions: DataFrame, transactions: DataF
         .agg(F.max_by(F.struct("user_pseudo_id", "ga_session_id", "revenue_usd"), "revenue_usd").alias("o"))
         .select("event_date", "transaction_id", "o.user_pseudo_id", "o.ga_session_id", "o.revenue_usd")
     )
-    order_start = orders.join(sess.select(*SESSION_KEYS, F.col("session_start_ts").alias("order_start")), SESSION_KEYS)
-    candidates = sess.select(
-        F.col("user_pseudo_id"),
-        F.col("session_start_ts").alias("s_start"),
-        F.col("event_date").alias("s_date"),
-        F.col("ga_session_id").alias("s_id"),
-        "source",
-        "medium",
-    )
-    path = order_start.join(candidates, "user_pseudo_id").where(
-        (F.col("s_start") <= F.col("order_start"))
-        & (F.col("s_start") >= F.col("order_start") - F.expr(f"INTERVAL {lookback_days} DAYS"))
-    )
-    channel = F.struct("source", "medium")
-    order_key = ["event_date", "transaction_id"]
-    per_order = path.groupBy(*order_key).agg(
-        F.first("revenue_usd").alias("revenue_usd"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(channel, F.struct("s_start", "s_date", "s_id")).alias("_first"),
-        F.max_by(channel, F.struct("s_start", "s_date", "s_id")).alias("_last"),
-    )
-    first = per_order.groupBy(F.col("_first.source").alias("source"), F.col("_first.medium").alias("medium")).agg(
-        F.sum("revenue_usd").alias("first_touch_usd")
-    )
-    last = per_order.groupBy(F.col("_last.source").alias("source"), F.col("_last.medium").alias("medium")).agg(
-        F.sum("revenue_usd").alias("last_touch_usd")
-    )
-    linear = (
-        path.join(per_order.select(*order_key, "_n"), order_key)
-        .groupBy("source", "medium")
-        .agg(F.sum(F.col("revenue_usd") / F.col("_n")).alias("linear_usd"))
+    order = Window.partitionBy("user_pseudo_id", "event_date", "transaction_id")
+    bought_here = (F.col("visit.event_date") == F.col("event_date")) & (F.col("visit.ga_session_id") == F.col("ga_session_id"))
+    started = F.col("visit.session_start_ts")
+    path = (
+        orders.join(visits, "user_pseudo_id")
+        .withColumn("_order_start", F.max(F.when(bought_here, started)).over(order))
+        .where(started.between(F.col("_order_start") - F.make_dt_interval(F.lit(lookback_days)), F.col("_order_start")))
+        .withColumns({"_n": F.count(F.lit(1)).over(order), "_first": F.min("visit").over(order), "_last": F.max("visit").over(order)})
     )
-    keys = ["source", "medium"]
-    return (
-        first.join(last, keys, "full_outer")
-        .join(linear, keys, "full_outer")
-        .select(
-            *keys,
-            F.coalesce(F.col("first_touch_usd"), F.lit(0.0)).alias("first_touch_usd"),
-            F.coalesce(F.col("last_touch_usd"), F.lit(0.0)).alias("last_touch_usd"),
-            F.coalesce(F.col("linear_usd"), F.lit(0.0)).alias("linear_usd"),
-        )
+
+    def credited(share: F.Column) -> F.Column:
+        return F.coalesce(F.sum(share), F.lit(0.0))
+
+    revenue = F.col("revenue_usd")
+    return path.groupBy("source", "medium").agg(
+        credited(F.when(F.col("visit") == F.col("_first"), revenue)).alias("first_touch_usd"),
+        credited(F.when(F.col("visit") == F.col("_last"), revenue)).alias("last_touch_usd"),
+        credited(revenue / F.col("_n")).alias("linear_usd"),
     )
 
 
@@ -148,121 +125,106 @@ def page_rank_pages(staged: DataFrame, damping: float = 0.85, tolerance: float =
     )
 
 
-START, CONVERSION, DROP = "(start)", "(conversion)", "(null)"
+def _state(kind: str, source: F.Column | None = None, medium: F.Column | None = None) -> F.Column:
+    """A state of a journey: its start, one of its two ends, or a visit by a channel."""
+    none = F.lit("")
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        (none if source is None else source).alias("source"),
+        (none if medium is None else medium).alias("medium"),
+    )
 
 
 def journey_transitions(raw: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Channel-to-channel transition counts of browser journeys.
+    """How often browsers' journeys move from one state to the next: ``src``, ``dst``, ``n``.
 
-    A browser's journey is its sessions in time order, labelled by channel
-    (source / medium), from ``(start)`` to ``(conversion)`` at its first
-    purchasing session, or to ``(null)`` when it never buys. Each step is a
-    ``lead`` over the browser's sessions, so only one row per session moves.
+    A browser's journey is its sessions in time order, each the state of its
+    channel, from ``start`` to ``bought`` at its first purchasing session, or
+    to ``left`` when it never buys. Each step is a ``lead`` over the browser's
+    sessions, so only one row per session moves.
     """
     channels = session_channels(raw)
     sess = sessions.where(F.col("user_pseudo_id").isNotNull())
+    visited = _state("channel", *(F.coalesce(channels[c], F.lit(NO_CHANNEL)) for c in ("source", "medium")))
     labelled = sess.join(channels, _on(sess, channels, SESSION_KEYS), "left").select(
-        sess["user_pseudo_id"],
-        sess["session_start_ts"],
-        sess["event_date"],
-        sess["ga_session_id"],
-        sess["has_purchase"],
-        F.concat_ws(
-            " / ", F.coalesce(channels["source"], F.lit(NO_CHANNEL)), F.coalesce(channels["medium"], F.lit(NO_CHANNEL))
-        ).alias("channel"),
+        *(sess[c] for c in ("user_pseudo_id", "session_start_ts", "event_date", "ga_session_id", "has_purchase")),
+        visited.alias("channel"),
     )
     w = Window.partitionBy("user_pseudo_id").orderBy("session_start_ts", "event_date", "ga_session_id")
-    ordered = labelled.withColumn(
-        "_bought_before", F.coalesce(F.max(F.col("has_purchase").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).where(F.col("_bought_before") == 0)
-    steps = ordered.select(
-        "user_pseudo_id",
-        F.coalesce(F.lag("channel").over(w), F.lit(START)).alias("src"),
-        F.col("channel").alias("dst"),
-        F.when(F.col("has_purchase"), F.lit(CONVERSION))
-        .when(F.lead("channel").over(w).isNull(), F.lit(DROP))
-        .alias("_end"),
-        "channel",
-    )
-    moves = steps.select("src", "dst").unionByName(
-        steps.where(F.col("_end").isNotNull()).select(F.col("channel").alias("src"), F.col("_end").alias("dst"))
-    )
-    return moves.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("n"))
-
-
-def markov_channel_attribution(
-    raw: DataFrame, sessions: DataFrame, transactions: DataFrame, tolerance: float = 1e-12
-) -> DataFrame:
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    bought_before = F.coalesce(F.max("has_purchase").over(earlier), F.lit(False))
+    follows = F.when(F.col("has_purchase"), _state("bought")).otherwise(F.coalesce(F.lead("channel").over(w), _state("left")))
+    steps = labelled.select(
+        "channel", bought_before.alias("_bought_before"), F.lag("channel").over(w).isNull().alias("_opens"), follows.alias("_next")
+    ).where(~F.col("_bought_before"))
+    move = F.struct(F.col("channel").alias("src"), F.col("_next").alias("dst"))
+    opening = F.struct(_state("start").alias("src"), F.col("channel").alias("dst"))
+    moves = F.when(F.col("_opens"), F.array(opening, move)).otherwise(F.array(move))
+    return steps.select(F.inline(moves)).groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def _followed_by(one: DataFrame, two: DataFrame) -> DataFrame:
+    """The product of two sparse matrices with columns ``src``, ``dst``, ``p``."""
+    second = two.select(F.col("src").alias("dst"), F.col("dst").alias("to"), F.col("p").alias("q"))
+    return one.join(second, "dst").groupBy("src", F.col("to").alias("dst")).agg(F.sum(F.col("p") * F.col("q")).alias("p"))
+
+
+def expected_visits(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """(src, dst, p): how often a walk from ``src`` is at ``dst``, its first state counted.
+
+    ``moves`` has the chance ``p`` of each move between states that a walk
+    leaves in the end. Each round doubles the number of steps that count, and
+    the rounds go on until no longer walk has a chance above ``tolerance``.
+    """
+    shared_root(moves.sparkSession)
+    states = moves.select("src").union(moves.select("dst")).distinct()
+    visits = states.select("src", F.col("src").alias("dst"), F.lit(1.0).alias("p")).checkpoint()
+    jump = moves.select("src", "dst", "p").checkpoint()
+    while not jump.where(F.col("p") > tolerance).isEmpty():
+        further = visits.unionByName(_followed_by(visits, jump))
+        visits = further.groupBy("src", "dst").agg(F.sum("p").alias("p")).checkpoint()
+        jump = _followed_by(jump, jump).checkpoint()
+    return visits
+
+
+def markov_channel_attribution(raw: DataFrame, sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """Credit conversions and revenue to channels by their removal effect in a first-order Markov model.
 
-    The chance of reaching ``(conversion)`` from ``(start)`` is read off the
-    limit of the transition matrix's powers, for the full model and for
-    every model with one channel removed (visits to it lead to ``(null)``),
-    all scenarios side by side in one DataFrame. Squaring the matrix
-    repeatedly reaches 2^k steps in k join rounds. A channel's share of the
-    conversions and of the revenue of converting browsers is its removal
-    effect over the sum of all removal effects.
+    Removing a channel loses the journeys that buy after a visit by it. Their
+    chance is that of ever reaching the channel times that of buying from
+    there on, and both follow from the expected visits of one model, so no
+    model is built per channel. A channel's share of the conversions and of
+    the revenue of converting browsers is its removal effect over the sum of
+    all removal effects.
     """
-    from clickmart.config import shared_root
-
-    spark = raw.sparkSession
-    shared_root(spark)
-    moves = journey_transitions(raw, sessions).checkpoint(eager=True)
-    totals = moves.groupBy("src").agg(F.sum("n").alias("_out"))
-    prob = moves.join(totals, "src").select("src", "dst", (F.col("n") / F.col("_out")).alias("p"))
-    # The channel list is one short row per channel, bounded by the campaigns in use.
-    channel_list = [r[0] for r in moves.where(F.col("src") != START).select("src").distinct().collect()]
-    scenarios = F.explode(F.array(F.lit(""), *[F.lit(c) for c in channel_list])).alias("removed")
-    absorbing = F.explode(
-        F.array(*[F.struct(F.lit(x).alias("src"), F.lit(x).alias("dst"), F.lit(1.0).alias("p")) for x in (CONVERSION, DROP)])
-    ).alias("a")
-    matrix = (
-        prob.select(scenarios, "src", F.col("dst"), "p")
-        .where(F.col("src") != F.col("removed"))
-        .select("removed", "src", F.when(F.col("dst") == F.col("removed"), F.lit(DROP)).otherwise(F.col("dst")).alias("dst"), "p")
-        .unionByName(prob.select(scenarios).distinct().select("removed", absorbing).select("removed", "a.*"))
-        .groupBy("removed", "src", "dst")
-        .agg(F.sum("p").alias("p"))
-        .checkpoint(eager=True)
-    )
-    previous = None
-    while True:
-        left = matrix.select("removed", "src", F.col("dst").alias("mid"), "p")
-        right = matrix.select("removed", F.col("src").alias("mid"), F.col("dst").alias("to"), F.col("p").alias("q"))
-        matrix = (
-            left.join(right, ["removed", "mid"])
-            .groupBy("removed", "src", F.col("to").alias("dst"))
-            .agg(F.sum(F.col("p") * F.col("q")).alias("p"))
-            .checkpoint(eager=True)
-        )
-        reach = {r[0]: r[1] for r in matrix.where((F.col("src") == START) & (F.col("dst") == CONVERSION))
-                 .select("removed", "p").collect()}
-        if previous is not None and all(abs(reach.get(k, 0.0) - previous.get(k, 0.0)) <= tolerance for k in set(reach) | set(previous)):
-            break
-        previous = reach
-    values = matrix.where((F.col("src") == START) & (F.col("dst") == CONVERSION)).select(
-        "removed", F.lit(START).alias("state"), F.col("p").alias("v")
-    )
-    values = values.unionByName(
-        prob.select(scenarios).distinct().join(values.select("removed"), "removed", "left_anti").select(
-            "removed", F.lit(START).alias("state"), F.lit(0.0).alias("v")
+    shared_root(raw.sparkSession)
+    moves = journey_transitions(raw, sessions).checkpoint()
+    leaving = moves.groupBy("src").agg(F.sum("n").alias("_out"))
+    chances = moves.join(leaving, "src").select("src", "dst", (F.col("n") / F.col("_out")).alias("p"))
+    inner = chances.where(~F.col("dst.kind").isin("bought", "left"))
+    visits = expected_visits(inner)
+    buys = _followed_by(visits, chances.where(F.col("dst.kind") == "bought")).select("src", F.col("p").alias("buys")).checkpoint()
+    from_start = visits.where(F.col("src.kind") == "start").select(F.col("dst").alias("src"), F.col("p").alias("seen"))
+    returns = visits.where(F.col("src") == F.col("dst")).select("src", F.col("p").alias("returns"))
+    base = buys.where(F.col("src.kind") == "start").select("buys").scalar()
+    effects = (
+        from_start.where(F.col("src.kind") == "channel")
+        .join(returns, "src")
+        .join(buys, "src", "left")
+        .select(
+            "src.source",
+            "src.medium",
+            F.coalesce(F.col("seen") / F.col("returns") * F.col("buys") / base, F.lit(0.0)).alias("removal_effect"),
         )
+        .checkpoint()
     )
-    start = values.where(F.col("state") == START)
-    base = start.where(F.col("removed") == "").select("v").scalar()
-    effects = start.where(F.col("removed") != "").select(
-        F.col("removed").alias("channel"),
-        F.when(base > 0, 1 - F.col("v") / base).otherwise(F.lit(0.0)).alias("removal_effect"),
-    )
-    conversions = moves.where(F.col("dst") == CONVERSION).agg(F.sum("n")).scalar()
+    conversions = moves.where(F.col("dst.kind") == "bought").agg(F.sum("n")).scalar()
     buyers = sessions.where(F.col("has_purchase") & F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id").distinct()
     revenue = transactions.join(buyers, "user_pseudo_id", "left_semi").agg(F.coalesce(F.sum("revenue_usd"), F.lit(0.0))).scalar()
-    # One row per channel: the total over them is a small single-task window.
-    share = F.try_divide(F.col("removal_effect"), F.sum("removal_effect").over(Window.partitionBy()))
-    parts = F.split(F.col("channel"), " / ")
+    share = F.try_divide(F.col("removal_effect"), effects.agg(F.sum("removal_effect")).scalar())
     return effects.select(
-        parts[0].alias("source"),
-        parts[1].alias("medium"),
+        "source",
+        "medium",
         "removal_effect",
         (share * conversions).alias("attributed_conversions"),
         (share * revenue).alias("attributed_revenue_usd"),

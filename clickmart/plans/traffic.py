@@ -264,39 +264,32 @@ def ordered_funnel(staged: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
     """Strict funnel: a step counts only once every earlier step was reached, by event time.
 
     Step k is reached at the earliest step-k event at or after the time step
-    k-1 was reached. Each step is one join of that step's events with the
-    sessions still in the funnel (one row per session) and a ``min``
-    aggregate, so no session's events are ever gathered into one list.
+    k-1 was reached. All steps share one shuffle of the step events by
+    session; each adds a column with the time it was reached, and the columns
+    are counted once at the end.
     """
-    ev = _session_events(staged).where(F.col("event_name").isin(*steps)).select(
+    reached = _session_events(staged).where(F.col("event_name").isin(*steps)).select(
         *SESSION_KEYS, "event_name", "event_timestamp"
     )
-    reach = (
-        ev.where(F.col("event_name") == steps[0])
-        .groupBy(*SESSION_KEYS)
-        .agg(F.min("event_timestamp").alias("reached"))
+    session = Window.partitionBy(*SESSION_KEYS)
+    for order, step in enumerate(steps, start=1):
+        is_next = F.col("event_name") == step
+        if order > 1:
+            is_next = is_next & (F.col("event_timestamp") >= F.col(f"_reached_{order - 1}"))
+        reached = reached.withColumn(f"_reached_{order}", F.min(F.when(is_next, F.col("event_timestamp"))).over(session))
+    times = [f"_reached_{order}" for order in range(1, len(steps) + 1)]
+    counts = (
+        reached.groupBy(*SESSION_KEYS)
+        .agg(*(F.max(t).alias(t) for t in times))
+        .agg(*(F.count(t).alias(t) for t in times))
     )
-    counts = [reach.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(1).alias("step_order"), "sessions")]
-    for order, step in enumerate(steps[1:], start=2):
-        step_events = ev.where(F.col("event_name") == step)
-        joined = step_events.join(reach, _null_safe_on(step_events, reach, SESSION_KEYS), "inner").where(
-            step_events["event_timestamp"] >= reach["reached"]
-        )
-        reach = joined.groupBy(*[step_events[k] for k in SESSION_KEYS]).agg(
-            F.min(step_events["event_timestamp"]).alias("reached")
-        )
-        counts.append(
-            reach.agg(F.count(F.lit(1)).alias("sessions")).select(F.lit(order).alias("step_order"), "sessions")
+    rows = [
+        F.struct(
+            F.lit(step).alias("funnel_step"),
+            F.lit(order).alias("step_order"),
+            F.col(t).alias("sessions"),
+            F.try_divide(F.col(t), F.nullif(F.col(times[0]), F.lit(0))).alias("step_rate"),
         )
-    stacked = counts[0]
-    for c in counts[1:]:
-        stacked = stacked.unionByName(c)
-    names = F.element_at(F.array(*[F.lit(s) for s in steps]), F.col("step_order"))
-    # Seven rows: a window over all of them is a bounded, single-task step.
-    first = F.max(F.when(F.col("step_order") == 1, F.col("sessions"))).over(Window.partitionBy())
-    return stacked.select(
-        names.alias("funnel_step"),
-        F.col("step_order").cast("int").alias("step_order"),
-        F.col("sessions").cast("long").alias("sessions"),
-        F.try_divide(F.col("sessions"), F.nullif(first, F.lit(0))).alias("step_rate"),
-    ).orderBy("step_order")
+        for order, (step, t) in enumerate(zip(steps, times, strict=True), start=1)
+    ]
+    return counts.select(F.inline(F.array(*rows))).orderBy("step_order")

@@ -307,6 +307,50 @@ def test_markov_attribution_matches_linear_solve(spark):
         assert got[c].attributed_conversions == pytest.approx(conversions * e / total, abs=1e-6)
 
 
+def _visit(day, hour, user, session, source, medium):
+    return event(day, hour, 0, user, session, "session_start", params=[param("source", s=source), param("medium", s=medium)])
+
+
+def test_markov_attribution_keeps_source_and_medium_apart(spark):
+    from clickmart.operators.facts import build_sessions, build_transactions
+    from clickmart.plans.journeys import markov_channel_attribution
+
+    rows = [
+        _visit(1, 9, "u1", 1, "news / daily", "email"),
+        event(1, 9, 5, "u1", 1, "purchase", order=("T1", 40.0, 1)),
+        _visit(1, 9, "u2", 2, "search", "cpc"),
+    ]
+    staged = stage_events(frame(spark, rows))
+    got = markov_channel_attribution(frame(spark, rows), build_sessions(staged), build_transactions(staged)).collect()
+    assert sorted(tuple(r) for r in got) == [("news / daily", "email", 1.0, 1.0, 40.0), ("search", "cpc", 0.0, 0.0, 0.0)]
+
+
+def test_channel_attribution_worked_by_hand(spark):
+    """u1 buys T1 (delivered twice) on its third visit and T2 on its first; a visit 31 days earlier doesn't count."""
+    from clickmart.operators.facts import build_sessions, build_transactions
+    from clickmart.plans.journeys import channel_attribution
+
+    rows = [
+        _visit(1, 0, "u1", 1, "search", "cpc"),
+        event(1, 0, 5, "u1", 1, "purchase", order=("T2", 12.0, 1)),
+        _visit(20, 8, "u1", 2, "news", "email"),
+        _visit(31, 9, "u1", 3, None, None),
+        event(31, 9, 5, "u1", 3, "purchase", order=("T1", 30.0, 1)),
+        event(31, 9, 5, "u1", 3, "purchase", order=("T1", 30.0, 1)),
+        _visit(31, 10, "u1", 4, "late", "ad"),
+        _visit(20, 8, "u2", 5, "other", "ad"),
+        event(20, 9, 0, None, 6, "purchase", order=("T3", 99.0, 1)),
+        event(20, 9, 0, "u2", 5, "purchase", order=("(not set)", 99.0, 1)),
+    ]
+    staged = stage_events(frame(spark, rows))
+    got = channel_attribution(frame(spark, rows), build_sessions(staged), build_transactions(staged)).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("(none)", "(none)", 0.0, 30.0, 15.0),
+        ("news", "email", 30.0, 0.0, 15.0),
+        ("search", "cpc", 12.0, 12.0, 12.0),
+    ]
+
+
 def test_recommendations_cover_every_browser(spark):
     from clickmart.operators.facts import build_items
     from clickmart.plans.models import item_recommendations
