@@ -22,15 +22,29 @@ from clickmart.llm.sentence_pieces import encode_texts
 from clickmart.llm.source_mix import join_plan, plan_mix, times_taken
 
 
+OWN_COLUMNS = ("doc_id", "text", "source")  # columns that stages work on
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """The stages' own columns beside one that holds all others, whose names then can't clash with results."""
+    others = [name for name in docs.columns if name not in OWN_COLUMNS]
+    return docs.select(*OWN_COLUMNS, F.struct(*others).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of documents again."""
+    return packed.select(*(name if name in OWN_COLUMNS else F.col("others")[name].alias(name) for name in columns))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_rules(docs).where("kept").select(docs.columns)
+    return _unpacked(apply_rules(_packed(docs)).where("kept"), docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those of which nothing is left go."""
-    left = drop_repeated_lines(docs)
-    return left.where("n_lines_removed = 0 or trim(text) != ''").select(docs.columns)
+    left = drop_repeated_lines(_packed(docs))
+    return _unpacked(left.where("n_lines_removed = 0 or trim(text) != ''"), docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
     sizes = docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("size")).checkpoint()
     copies = F.explode(F.array_repeat(F.lit(0), times_taken(F.col("doc_id"))))
-    return join_plan(docs, plan_mix(sizes)).select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    taken = join_plan(_packed(docs), plan_mix(sizes)).select(*OWN_COLUMNS, "others", copies.alias("copy"))
+    return _unpacked(taken, docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
