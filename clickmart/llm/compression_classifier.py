@@ -86,20 +86,32 @@ def _calibrated(x: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[fl
     return float(line[0] / scale), float(line[1])
 
 
+def _spread(text: Column, chars: int) -> Column:
+    """A text of at most ``chars`` characters whole; of a longer one, pieces at even distances from its start to its end."""
+    last = max(1, chars // PIECE_BYTES - 1)
+    room = F.length(text) - PIECE_BYTES
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.lit(last)),
+        lambda i: F.substring(text, F.floor(i * room / last).cast("int") + 1, F.lit(PIECE_BYTES)),
+    )
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(pieces, ""))
+
+
 def fit_classifier(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, row_chars: int = 8000) -> CompressionClassifier:
-    """Learn from at most ``rows_per_label`` documents of each label, and ``row_chars`` characters of each.
+    """Learn from at most ``rows_per_label`` documents of each label, and about ``row_chars`` characters from all over each.
 
     ``labels`` has ``doc_id`` and ``good`` (boolean). The rows are chosen by
     a hash of their id, so that reruns agree. Two thirds build the
     dictionaries; the rest calibrates the score, weighted by how frequent the
     labels are. Without examples of both labels every text gets the same score.
     """
-    labels = labels.where("good is not null and doc_id is not null")
+    labels = labels.select("doc_id", "good").where("good is not null and doc_id is not null")
     frequency = {row["good"]: row["count"] for row in labels.groupBy("good").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = [labels.where(F.col("good") == good).orderBy(order, "doc_id").limit(rows_per_label) for good in (True, False)]
     chosen_ids = F.broadcast(chosen[0].unionByName(chosen[1]))
-    rows = docs.join(chosen_ids, "doc_id").select("doc_id", "good", F.left("text", F.lit(row_chars)).alias("text")).where("text != ''")
+    rows = docs.select("doc_id", "text").join(chosen_ids, "doc_id").select("doc_id", "good", _spread(F.col("text"), row_chars).alias("text"))
+    rows = rows.where("text != ''")
     texts: dict[bool, list[str]] = {True: [], False: []}
     for row in sorted(rows.collect()):
         texts[row["good"]].append(row["text"])

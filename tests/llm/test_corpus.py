@@ -230,3 +230,13 @@ def test_classifier_tells_held_out_texts_apart(spark, data_root):
 def test_classifier_without_examples_gives_one_score(spark, odd):
     none = spark.createDataFrame([], "doc_id long, good boolean")
     assert {row[0] for row in odd.select(fit_classifier(odd, none).score(F.col("text"))).collect()} == {0.5}
+
+
+def test_classifier_learns_from_the_end_of_long_texts(spark):
+    """Made-up texts that differ only after 12,000 characters."""
+    start = "the same words open every text of this table. " * 260
+    ends = {True: "a calm river crosses the old town at noon. ", False: "WIN CASH!!! click >>> here <<< $$$ now $$$ "}
+    rows = [(i, start + ends[i % 2 == 0] * 200, i % 2 == 0) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    model = fit_classifier(docs, docs.select("doc_id", "good"))
+    assert model.difference(ends[True] * 20) > model.difference(ends[False] * 20)
