@@ -22,6 +22,7 @@ from clickmart.llm.sentence_pieces import encode_texts
 from clickmart.llm.source_mix import join_plan, plan_mix, times_taken
 
 
+MIN_WORDS = 50  # as the quality rules ask
 OWN_COLUMNS = ("doc_id", "text", "source")  # columns that stages work on
 
 
@@ -42,9 +43,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those of which nothing is left go."""
+    """Documents without passages that an earlier one has; those of which too few words are left for the quality rules go."""
     left = drop_repeated_lines(_packed(docs))
-    return _unpacked(left.where("n_lines_removed = 0 or trim(text) != ''"), docs.columns)
+    return _unpacked(left.where((F.col("n_words_removed") == 0) | (F.size(words(F.col("text"))) >= MIN_WORDS)), docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

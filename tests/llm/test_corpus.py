@@ -142,6 +142,22 @@ def test_repeated_passages_stay_where_they_occur_first(spark, odd, empty):
     assert drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_are_found_inside_lines(spark):
+    shared = words_of(70, 51)
+    texts = [(1, " ".join(words_of(71, 30) + shared + words_of(72, 30)))]
+    for i in range(2, 30):  # the passage starts at another place of another line each time
+        own = words_of(100 + i, 40 + i)
+        texts.append((i, " ".join(own[:i]) + " " + " ".join(shared[:20]) + "\n" + " ".join(shared[20:] + own[i:]) + "\nlast"))
+    texts.append((30, " ".join(words_of(73, 30) + shared[:30] + words_of(74, 30))))
+    rows = {row.doc_id: row for row in drop_repeated_lines(table(spark, texts)).collect()}
+    assert all(rows[i].text == text and rows[i].n_words_removed == 0 for i, text in texts if i in (1, 30))
+    for i in range(2, 30):
+        own, left = words_of(100 + i, 40 + i), rows[i].text.split()
+        assert rows[i].n_words_removed >= 35 and len(left) == len(own) + 52 - rows[i].n_words_removed
+        assert left[:i] == own[:i] and left[-1 - len(own[i:]) :] == [*own[i:], "last"]
+        assert rows[i].text.count("\n") == 2 and rows[i].n_lines_removed == 0
+
+
 def test_licenses_need_their_sentences_in_order(spark, odd, empty):
     texts = [(i, "Intro without an end\n" + "\n".join(" ".join(rule[1:]).split(" and "))) for i, rule in enumerate(RULES) if " and " not in " ".join(rule[1:])]
     mit = next(rule for rule in RULES if len(rule) == 3 and rule[0] == "MIT")
