@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other, as in mail and forums.
 
-Quoted lines start with ``>``, once for each level. Each line a message
-quotes at the first level is looked up among the lines that earlier messages
-wrote; the message that wrote most of the quote is the one replied to.
+Quoted lines start with ``>``, once for each level. What a message quotes at
+the first level is looked up among earlier messages, as a whole and then line
+by line; the message that wrote most of the quote is the one replied to.
 Following the replies gives conversations, and the quotes are left out.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 
 from clickmart.config import shared_root
 
+COMMON = 200  # lines that more messages wrote say little about which one is quoted
+
 
 def _lines(text: Column) -> Column:
     """(level, body) of each line."""
@@ -31,7 +33,7 @@ def _lines(text: Column) -> Column:
 def _last_writers(passages: DataFrame) -> DataFrame:
     """Quoted passages with ``writer``, the latest earlier message that wrote the same passage.
 
-    ``passages`` has ``code``, ``at``, ``level`` and ``length``. They are
+    ``passages`` has ``code``, ``at`` and ``level``. They are
     sorted by code and message over all tasks, so a passage that very many
     messages share spreads over several; each task then needs only the last
     writer before its first row, from a table of one row per task and passage.
@@ -51,24 +53,65 @@ def _last_writers(passages: DataFrame) -> DataFrame:
     )
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """What each message writes (``level`` 0) and quotes (1): ``lines`` with code and length, and the code of the ``whole``."""
+
+    def at_level(level: int) -> Column:
+        plain = F.transform(
+            F.filter(_lines(F.col("text")), lambda line: line["level"] == level),
+            lambda line: F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", ""),
+        )
+        return F.struct(F.lit(level).alias("level"), F.filter(plain, lambda line: line != "").alias("lines"))
+
+    coded = F.transform("part.lines", lambda line: F.struct(F.xxhash64(line).alias("code"), F.length(line).alias("length")))
+    return (
+        messages.where("message_id is not null")
+        .select(F.col("message_id").alias("at"), F.explode(F.array(at_level(0), at_level(1))).alias("part"))
+        .where("size(part.lines) > 0")
+        .select("at", "part.level", F.xxhash64(F.array_join("part.lines", "")).alias("whole"), coded.alias("lines"))
+    )
+
+
+def _candidates(passages: DataFrame, quoted: DataFrame, wrote: DataFrame) -> DataFrame:
+    """(at, writer): earlier messages that may have written most of a quote.
+
+    All writers of a line count, unless it has more than ``COMMON`` of them.
+    Of a line that common, and of two lines in a row, the latest does.
+    """
+    common = wrote.groupBy("code").count().where(F.col("count") > COMMON).select("code")
+    writers = quoted.join(common, "code", "left_anti").join(wrote, "code").where("writer < at").select("at", "writer")
+
+    def pair(lines: Column, i: Column) -> Column:
+        return F.xxhash64(F.get(lines, i)["code"], F.get(lines, i + 1)["code"])
+
+    pairs = F.transform("lines", lambda line, i: F.when(i + 1 < F.size("lines"), pair(F.col("lines"), i)))
+    runs = F.concat(F.transform("lines", lambda line: line["code"]), F.array_compact(pairs))
+    latest = _last_writers(passages.select("at", "level", F.explode(runs).alias("code"))).select("at", "writer")
+    return writers.unionByName(latest.join(quoted.select("at").distinct(), "at", "left_semi")).distinct()
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """``message_id`` and ``reply_to`` for each message that quotes an earlier one.
 
     Later messages have larger ids. Passages are compared in lower case,
-    without punctuation and blanks. Of several messages that wrote parts of a
-    quote, the one with most characters wins, then the latest.
+    without punctuation and blanks. A message that says just what is quoted
+    wins, the latest of several. Else all quoted lines that a message wrote
+    are counted, and the one with most characters wins, then the latest.
     """
-    passages = (
-        messages.where("message_id is not null")
-        .select(F.col("message_id").alias("at"), F.explode(_lines(F.col("text"))).alias("line"))
-        .where("line.level <= 1")
-        .select("at", "line.level", F.regexp_replace(F.lower("line.body"), r"[^\p{L}\p{N}]+", "").alias("passage"))
-        .where("passage != ''")
-        .select(F.xxhash64("passage").alias("code"), "at", "level", F.length("passage").alias("length"))
-    )
-    votes = _last_writers(passages).groupBy("at", "writer").agg(F.sum("length").alias("length"))
+    passages = _passages(messages).checkpoint()
+    whole = _last_writers(passages.select("at", "level", F.col("whole").alias("code")))
+    whole = whole.groupBy("at").agg(F.max("writer").alias("writer")).checkpoint()
+    lines = passages.select("at", "level", F.explode("lines").alias("line")).select("at", "level", "line.*")
+    quoted = lines.where("level = 1").join(whole, "at", "left_anti").groupBy("at", "code").agg(F.sum("length").alias("length")).checkpoint()
+    links = whole.select(F.col("at").alias("message_id"), F.col("writer").alias("reply_to"))
+    if quoted.isEmpty():
+        return links
+    wrote = lines.where("level = 0").select("code", F.col("at").alias("writer")).distinct()
+    wrote = wrote.join(quoted.select("code").distinct(), "code", "left_semi").checkpoint()
+    votes = _candidates(passages, quoted, wrote).join(quoted, "at").join(wrote, ["writer", "code"])
+    votes = votes.groupBy("at", "writer").agg(F.sum("length").alias("length"))
     best = votes.groupBy("at").agg(F.max(F.struct("length", "writer")).alias("best"))
-    return best.select(F.col("at").alias("message_id"), F.col("best.writer").alias("reply_to"))
+    return links.unionByName(best.select(F.col("at").alias("message_id"), F.col("best.writer").alias("reply_to")))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

@@ -204,6 +204,22 @@ def test_conversations_follow_their_quotes(spark):
     }
 
 
+def test_replies_go_to_the_writer_of_most_quoted_lines(spark):
+    """Made-up messages that share a long line."""
+    common = "Please find the minutes of our weekly meeting below"
+    messages = [
+        (1, f"{common}\nRoom four\nBring tea"),
+        (2, common),
+        (3, f"Thanks.\n> {common}\n> Room four\n> Bring tea"),
+        (4, f"Which floor?\n> {common}\n> Room four"),
+        (5, f"{common}\nRoom nine"),
+        (6, f"Noted.\n> {common}\n> Bring tea\n> never said"),
+        (7, f"Seen.\n> {common}"),
+    ]
+    rows = build_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in rows} == {1: None, 2: None, 3: 1, 4: 1, 5: None, 6: 1, 7: 2}
+
+
 def test_shards_are_even_and_stable(spark, odd, workdir):
     names = [f"s{i}" for i in range(10)]
     slots = Counter(claim_slots(names))
