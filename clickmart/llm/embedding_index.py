@@ -86,7 +86,11 @@ class MultiIndex:
 
 
 def _compare(block: pa.Table, width: int, cosine: float) -> pa.Table:
-    """For each visitor with links in this block: their number, copies counted, and the smallest id it is joined with."""
+    """For each vector with links in this block: their number, copies counted, and the smallest id it is joined with.
+
+    A link counts for the visitor; for the resident it does only if that one
+    doesn't visit the other's cell, where it would find the link itself.
+    """
     here = block.filter(block["resident"])
     guests = block.filter(pc.invert(block["resident"]))
     ids, others = guests["id"].to_numpy(), here["id"].to_numpy()
@@ -104,7 +108,17 @@ def _compare(block: pa.Table, width: int, cosine: float) -> pa.Table:
         other_root = np.minimum(other_root, np.where(linked, root[:, None], most).min(axis=0))
         if (root == before).all():
             break
-    return pa.table({"id": ids[some], "links": count[some].astype(np.int64), "root": root[some]})
+    other_count, met = np.zeros(len(others), np.int64), linked.any(axis=0)
+    if met.any():
+        home, copies = guests["home"].to_numpy(), guests["copies"].to_numpy()
+        visits = np.stack(here["cells"].to_numpy())
+        for k in np.flatnonzero(met):
+            other_count[k] = copies[linked[:, k] & ~np.isin(home, visits[k])].sum()
+    return pa.table({
+        "id": np.concatenate([ids[some], others[met]]),
+        "links": np.concatenate([count[some], other_count[met]]).astype(np.int64),
+        "root": np.concatenate([root[some], other_root[met]]),
+    })
 
 
 def group_near_vectors(
@@ -149,10 +163,11 @@ def group_near_vectors(
         return pa.array(list(index.nearest_cells(unit_vectors(embeddings, width)).astype(np.int32)), pa.list_(pa.int32()))
 
     placed = classes.withColumn("cells", visited("embedding")).checkpoint()
-    stays = F.struct(F.get("cells", F.lit(0)).alias("cell"), F.lit(True).alias("resident"))
-    visits = F.transform("cells", lambda cell: F.struct(cell.alias("cell"), F.lit(False).alias("resident")))
-    spread = placed.select("label", "id", "copies", "embedding", F.explode(F.concat(F.array(stays), visits)).alias("at"))
-    spread = spread.select("label", "id", "copies", "embedding", "at.*")
+    home = F.get("cells", F.lit(0))
+    stays = F.struct(home.alias("cell"), F.lit(True).alias("resident"), F.col("cells").alias("cells"))
+    visits = F.transform("cells", lambda cell: F.struct(cell.alias("cell"), F.lit(False).alias("resident"), F.lit(None).cast("array<int>").alias("cells")))
+    spread = placed.select("label", "id", "copies", "embedding", home.alias("home"), F.explode(F.concat(F.array(stays), visits)).alias("at"))
+    spread = spread.select("label", "id", "copies", "embedding", "home", "at.*")
     dealt = deal_to_blocks(spread, ["label", "cell"], BLOCK_ROWS)
     found = (
         dealt.groupBy("label", "cell", "stay", "come")
