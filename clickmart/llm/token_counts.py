@@ -8,6 +8,7 @@ and only the rest goes through the tokenizer's merges.
 from __future__ import annotations
 
 import functools
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,8 +18,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
-KNOWN_WORDS = 400_000  # words whose counts a task remembers at most
-LONG_WORD = 100  # bytes; longer ones are not remembered
+KNOWN_WORDS = 500_000  # words whose counts a task remembers at most, in some 70 MB
+LONG_WORD = 50  # bytes; longer ones are not remembered
+SYMBOLS = string.punctuation.replace("'", "")  # a run of them is one piece; an apostrophe can begin another
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it can be seen, else one from U+0100 on."""
+    seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in seen]
+    return {byte: chr(0x100 + n) for n, byte in enumerate(hidden)}
+
+
+BYTE_CHARACTERS = _byte_characters()
 
 
 def _tokenizer(spec: str) -> Tokenizer:
@@ -40,12 +52,14 @@ def single_tokens(spec: str) -> frozenset[str]:
 class WordCounts(dict):
     """Tokens of each word (bytes between white space), worked out when a word is first asked for.
 
-    White space separates tokens in the tokenizers this is for, so the counts
-    of the words of a text add up to the count of the text.
+    The tokenizers this is for drop white space and case, and cut words into
+    runs of letters, of symbols and single digits, so the counts of the words
+    of a text add up to the count of the text.
     """
 
     def __init__(self, spec: str, known: frozenset[str]):
         self.tokenizer, self.known = _tokenizer(spec), known
+        self.merge = self.tokenizer.model.tokenize
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: bytes) -> int:
@@ -57,12 +71,19 @@ class WordCounts(dict):
     def count_word(self, word: str) -> int:
         if word in self.known:
             return 1
+        lower = word.lower()
+        letters = lower.rstrip(SYMBOLS)
+        if letters.isalpha() and max(letters) < "\u0300":  # beyond, letters can change when texts are normalised
+            return self.count_piece(letters) + (letters != lower and self.count_piece(lower[len(letters) :]))
         if any(token in word for token in self.added):
             return len(self.tokenizer.encode(word, add_special_tokens=False).ids)
         plain = self.tokenizer.normalizer.normalize_str(word)
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)
-        merge = self.tokenizer.model.tokenize
-        return sum(1 if plain[a:b] in self.known else len(merge(piece)) for piece, (a, b) in pieces)
+        return sum(self.count_piece(plain[a:b]) for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+
+    def count_piece(self, piece: str) -> int:
+        if piece in self.known:
+            return 1
+        return len(self.merge(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)))
 
     def count(self, text: bytes) -> int:
         if len(self) > KNOWN_WORDS:
@@ -80,7 +101,7 @@ def n_tokens(text: Column, tokenizer_path: str) -> Column:
     """The number of tokens of a text (long), without begin and end tokens; 0 for null and empty texts.
 
     ``tokenizer_path`` names a ``tokenizers`` file that the driver can read,
-    of a tokenizer that drops white space. Special tokens written in a text
+    of a tokenizer as ``WordCounts`` describes. Special tokens written in a text
     count as one token each, and texts are never cut.
     """
     spec = Path(tokenizer_path).read_text(encoding="utf-8")

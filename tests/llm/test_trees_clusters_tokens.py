@@ -102,7 +102,7 @@ def test_repeated_rows_are_leaves_of_their_own_and_an_empty_table_stays_empty(sp
 
 
 def test_token_counts_equal_the_library(spark, data_root):
-    texts = [None, "", " \n\t ", "Hello, world's 12 <|endoftext|>x", "a<|startoftext|>b", "ΣΑΣ İstanbul é é Ã© ẞ", "x y z\x1cw\x85v", "日本語\U0001f600\U0001f600", "ab" * 50_000, "don't!!! we'll", "́a b", "�"]
+    texts = [None, "", " \n\t ", "Hello, world's 12 <|endoftext|>x", "a<|startoftext|>b", "ΣΑΣ İstanbul é é Ã© ẞ", "x y z\x1cw\x85v", "日本語\U0001f600\U0001f600", "ab" * 50_000, "don't!!! we'll İx, naïve*** ªº ǅ ŉ x²", "́a b", "�"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     docs = docs.unionByName(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text"))
     library = Tokenizer.from_file(TOKENIZER)
