@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart import config
-from clickmart.operators import checks, facts, refresh
+from clickmart.operators import checks, facts, refresh, session_recovery
 from clickmart.operators.staging import as_view, stage_events
 from clickmart.operators.storage import write_table
 from clickmart.plans import (
@@ -143,6 +143,25 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, inputs.raw, root)
 
 
+def recover_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all staged events with lost session ids filled in, and return those that had lost theirs.
+
+    The stored table has the columns of staged events, so sessions, funnel
+    and orders can be built from it. Rows stay in the order of the export.
+    """
+    inputs = Inputs(spark, data_dir)
+    path = f"{config.new_work_dir(spark, 'recovered')}/staged_events"
+    session_recovery.recover_session_ids(inputs.raw).write.parquet(path)
+    return spark.read.parquet(path).where("id_method is not null").select(
+        "event_date",
+        "event_timestamp",
+        "user_pseudo_id",
+        "event_name",
+        F.col("ga_session_id").alias("recovered_session_id"),
+        F.col("id_method").alias("method"),
+    )
+
+
 def daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run into a fresh table folder: build, check, then summarise the dashboard."""
     inputs = Inputs(spark, data_dir)

@@ -39,6 +39,7 @@ TABLE_SCHEMAS = {
     "fct_daily_metrics": schemas.DAILY_METRICS,
 }
 FINISHED = "_FINISHED"  # marks the folder of a run that has published every table
+DELIVERED = "_DELIVERED_"  # followed by the last delivery day that a finished run took in for every event date
 EVENT_BUILDERS = {
     "fct_sessions": facts.build_sessions,
     "fct_transactions": facts.build_transactions,
@@ -94,22 +95,44 @@ def full_refresh(
     """Rebuild the fact tables under ``root`` from every event and report rows per day.
 
     Returns ``(table_name, event_date, row_count)`` read back from storage.
+    The last delivery day is noted, so that ``repair.repair_late_days`` knows
+    what came later.
     """
-    run = _open_run(spark, root, "rebuild", resume=False)
-    staged = stage_events(delivered(raw, delivered_by))
+    run = open_run(spark, root, "rebuild", resume=False)
+    raw = delivered(raw, delivered_by)
+    last = raw.agg(F.max("export_date")).first()[0]
+    staged = stage_events(raw)
     for table in tables:
-        _rebuild(spark, staged, root, table)
+        rebuild(spark, staged, root, table)
+    if set(tables) == set(FACT_TABLES):
+        note_deliveries(spark, run, last)
     touch(spark, f"{run}/{FINISHED}")
     return stored_day_counts(spark, root, tables)
 
 
-def _rebuild(spark: SparkSession, staged: DataFrame, root: str, table: str) -> None:
+def note_deliveries(spark: SparkSession, run: str, last: str | None) -> None:
+    """Note that a run took in all events delivered up to ``last``."""
+    if last is not None:
+        touch(spark, f"{run}/{DELIVERED}{last}")
+
+
+def last_delivery(spark: SparkSession, root: str) -> str | None:
+    """The last delivery day that the stored tables cover for every event date; None if no build noted one."""
+    for run in reversed(entries(spark, f"{root}/_runs")):
+        marks = entries(spark, f"{root}/_runs/{run}")
+        noted = [mark.removeprefix(DELIVERED) for mark in marks if mark.startswith(DELIVERED)]
+        if noted and FINISHED in marks:
+            return noted[-1]
+    return None
+
+
+def rebuild(spark: SparkSession, staged: DataFrame, root: str, table: str) -> None:
     """Replace one table by what all staged events give; daily metrics come from the stored tables."""
     built = daily_from_stored(spark, root) if table == "fct_daily_metrics" else EVENT_BUILDERS[table](staged)
     write_table(built, table_location(root, table), facts.CLUSTER_COLUMNS[table])
 
 
-def _open_run(spark: SparkSession, root: str, name: str, resume: bool = True) -> str:
+def open_run(spark: SparkSession, root: str, name: str, resume: bool = True) -> str:
     """The folder of a run called ``name``: the newest one if it stopped part-way, else a new one.
 
     Runs are numbered. A run that stopped is only taken up again while
@@ -161,13 +184,13 @@ def incremental_refresh(
     with the same ``as_of`` (and ``run_id``). Once a run has finished, the
     next call is a new run, which picks up what was delivered since.
     """
-    run = _open_run(spark, root, run_id or date_text(as_of))
+    run = open_run(spark, root, run_id or date_text(as_of))
     staged = lookback_slice(raw, as_of, lookback_days, delivered_by)
     cutoff = lookback_cutoff(as_of, lookback_days)
     results = []
     for table in FACT_TABLES:
         if not is_complete(spark, table_location(root, table)):
-            _rebuild(spark, stage_events(delivered(raw, delivered_by)), root, table)
+            rebuild(spark, stage_events(delivered(raw, delivered_by)), root, table)
             results.append(MergeResult(table, "rebuilt", 0, "table was missing"))
             continue
         if table == "fct_daily_metrics":

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -92,6 +92,23 @@ def overwrite_days(df: DataFrame, path: str, cluster_by=(), laid_out: bool = Fal
     )
 
 
+def replace_days(df: DataFrame, path: str, days, cluster_by=()) -> None:
+    """Replace the stored rows of ``days`` by those of ``df``, which has rows of these days only.
+
+    A day for which ``df`` has no rows ends up empty. Spark swaps a day's files
+    when all of them are written, and repeating the call gives the same
+    tables, so a call that failed is simply made again. Which days came out
+    is learned during the write, not by a second look at the rows.
+    """
+    spark, seen = df.sparkSession, Observation()
+    overwrite_days(df.observe(seen, F.collect_set("event_date").alias("days")), path, cluster_by)
+    written = set(seen.get.get("days") or [])
+    for day in sorted(set(days) - written):
+        folder = f"{path}/event_date={day}"
+        if path_exists(spark, folder):
+            spark.createDataFrame([], df.drop("event_date").schema).write.mode("overwrite").parquet(folder)
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys, null_safe: bool):
     if not null_safe:
         return list(keys)

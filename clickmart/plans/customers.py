@@ -46,9 +46,10 @@ def _rolling_distinct(active: DataFrame, days: int, name: str) -> DataFrame:
 
 
 def active_users(raw: DataFrame) -> DataFrame:
-    """Daily, 7-day and 28-day active browsers for every date of the period, gaps included."""
+    """Daily, 7-day and 28-day active browsers for every date from the first to the last event's, gaps included."""
     active = _active_days(raw)
-    days = active.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).select(
+    period = raw.agg(parse_date(F.min("event_date")).alias("lo"), parse_date(F.max("event_date")).alias("hi"))
+    days = period.select(
         F.explode(calendar(F.col("lo"), F.col("hi"))).alias("d")
     )
     dau = active.groupBy("d").agg(F.count(F.lit(1)).alias("dau"))

@@ -84,13 +84,14 @@ def test_active_users(spark):
         for d in rng.sample(range(60), rng.randint(1, 12)):
             rows.append(event(1, 10, 0, f"u{u}", 1, "page_view"))
             rows[-1]["event_date"] = days[d].strftime("%Y%m%d")
-    rows.append(event(1, 10, 0, None, 1, "page_view"))
+    for day in ("20241028", "20250110"):  # events without a browser count as days of the period
+        rows.append(event(1, 10, 0, None, 1, "page_view") | {"event_date": day})
     got = {r.event_date: r for r in customers.active_users(frame(spark, rows)).collect()}
     active = {}
     for r in rows:
         if r["user_pseudo_id"]:
             active.setdefault(dt.datetime.strptime(r["event_date"], "%Y%m%d").date(), set()).add(r["user_pseudo_id"])
-    lo, hi = min(active), max(active)
+    lo, hi = dt.date(2024, 10, 28), dt.date(2025, 1, 10)
     assert set(got) == {lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)}
     for day, row in got.items():
         def window(k):
