@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.config import shared_root
+
 DICTIONARY_BYTES = 110_000
 PIECE_BYTES = 1000  # compressed on its own, so that the dictionary counts as much at the end of a text as at its start
 LEVEL = 3
@@ -53,16 +55,19 @@ class CompressionClassifier:
             saved += len(bad.compress(piece)) - len(good.compress(piece))
         return saved / (len(raw) + 50)
 
-    def score(self, text: Column) -> Column:
-        """The chance, 0 to 1, that a text is good; a null text counts as an empty one."""
+    def log_odds(self, text: Column) -> Column:
+        """For each text, ``difference`` on the calibrated line."""
         model = self
 
         @F.arrow_udf("double")
-        def scored(texts: pa.Array) -> pa.Array:
-            odds = np.array([model.difference(text.as_py()) for text in texts], float) * model.slope + model.offset
-            return pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+        def measured(texts: pa.Array) -> pa.Array:
+            return pa.array([model.difference(text.as_py()) * model.slope + model.offset for text in texts], pa.float64())
 
-        return scored(text)
+        return measured(text)
+
+    def score(self, text: Column) -> Column:
+        """The chance, 0 to 1, that a text is good; a null text counts as an empty one."""
+        return 1 / (1 + F.exp(-F.greatest(F.least(self.log_odds(text), F.lit(500.0)), F.lit(-500.0))))
 
 
 def _dictionary(texts: list[str]) -> bytes:
@@ -86,44 +91,51 @@ def _calibrated(x: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[fl
     return float(line[0] / scale), float(line[1])
 
 
-def _spread(text: Column, chars: int) -> Column:
-    """A text of at most ``chars`` characters whole; of a longer one, pieces at even distances from its start to its end."""
-    last = max(1, chars // PIECE_BYTES - 1)
-    room = F.length(text) - PIECE_BYTES
-    pieces = F.transform(
-        F.sequence(F.lit(0), F.lit(last)),
-        lambda i: F.substring(text, F.floor(i * room / last).cast("int") + 1, F.lit(PIECE_BYTES)),
-    )
-    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(pieces, ""))
+def _within(sizes: list[tuple[int, int]], most: int) -> list[int]:
+    """Ids of (id, size) whose sizes add up to ``most`` at most, first come first served; of one at least."""
+    chosen, total = [], 0
+    for key, size in sizes:
+        if total + size <= most:
+            chosen.append(key)
+            total += size
+    return chosen or [min(sizes, key=lambda x: x[1])[0]]
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, row_chars: int = 8000) -> CompressionClassifier:
-    """Learn from at most ``rows_per_label`` documents of each label, and about ``row_chars`` characters from all over each.
+def fit_classifier(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, dictionary_bytes: int = 16_000_000) -> CompressionClassifier:
+    """Learn from at most ``rows_per_label`` documents of each label, whole texts throughout.
 
     ``labels`` has ``doc_id`` and ``good`` (boolean). The rows are chosen by
     a hash of their id, so that reruns agree. Two thirds build the
-    dictionaries; the rest calibrates the score, weighted by how frequent the
-    labels are. Without examples of both labels every text gets the same score.
+    dictionaries, as far as ``dictionary_bytes`` of text for each label allow;
+    these texts are all that reaches the driver. The rest calibrates the
+    score and is measured in tasks, weighted by how frequent the labels are.
+
+    Repeated documents count as often as they occur. Without labelled texts of
+    both kinds, as in an empty table, every text gets the same score.
     """
+    shared_root(docs.sparkSession)
     labels = labels.select("doc_id", "good").where("good is not null and doc_id is not null")
     frequency = {row["good"]: row["count"] for row in labels.groupBy("good").count().collect()}
     order = F.xxhash64("doc_id")
     chosen = [labels.where(F.col("good") == good).orderBy(order, "doc_id").limit(rows_per_label) for good in (True, False)]
     chosen_ids = F.broadcast(chosen[0].unionByName(chosen[1]))
-    rows = docs.select("doc_id", "text").join(chosen_ids, "doc_id").select("doc_id", "good", _spread(F.col("text"), row_chars).alias("text"))
-    rows = rows.where("text != ''")
-    texts: dict[bool, list[str]] = {True: [], False: []}
-    for row in sorted(rows.collect()):
-        texts[row["good"]].append(row["text"])
-    if not texts[True] or not texts[False]:
+    rows = docs.select("doc_id", "text").join(chosen_ids, "doc_id").where("text != ''").checkpoint()
+    sizes: dict[bool, list[tuple[int, int]]] = {True: [], False: []}
+    for row in sorted(rows.select("doc_id", F.octet_length("text").alias("size"), "good").collect()):
+        sizes[row["good"]].append((row["doc_id"], row["size"]))
+    if not sizes[True] or not sizes[False]:
         good = frequency.get(True, 0) + 1
         return CompressionClassifier(b"", b"", 0.0, float(np.log(good / (frequency.get(False, 0) + 1))))
-    build = {good: [t for i, t in enumerate(x) if i % 3 != 2] for good, x in texts.items()}
-    check = {good: x[2::3] or x for good, x in texts.items()}
-    model = CompressionClassifier(_dictionary(build[True]), _dictionary(build[False]), 1.0, 0.0)
-    x = np.array([model.difference(text) for good in (True, False) for text in check[good]])
-    kind = np.repeat([1.0, 0.0], [len(check[True]), len(check[False])])
+    dictionaries = {}
+    for good, found in sizes.items():
+        build = _within([x for i, x in enumerate(found) if i % 3 != 2], dictionary_bytes)
+        texts = rows.where((F.col("good") == good) & F.col("doc_id").isin(build)).select("doc_id", "text").collect()
+        dictionaries[good] = _dictionary([row["text"] for row in sorted(texts)])
+    model = CompressionClassifier(dictionaries[True], dictionaries[False], 1.0, 0.0)
+    check = [key for found in sizes.values() for key, _ in found[2::3] or found]
+    measured = sorted(rows.where(F.col("doc_id").isin(check)).select("good", model.log_odds(F.col("text"))).collect())
+    kind, x = np.array(measured, float).T
     share = frequency[True] / (frequency[True] + frequency[False])
-    weight = np.where(kind == 1, share / len(check[True]), (1 - share) / len(check[False])) * len(x)
+    weight = np.where(kind == 1, share / kind.sum(), (1 - share) / (1 - kind).sum()) * len(x)
     slope, offset = _calibrated(x, kind, weight)
     return CompressionClassifier(model.good, model.bad, slope, offset)

@@ -19,7 +19,7 @@ from clickmart.llm.line_dedup import drop_repeated_lines
 from clickmart.llm.merkle_manifest import add_proofs, folded, row_digest, siblings_of
 from clickmart.llm.near_duplicates import group_near_duplicates
 from clickmart.llm.quality_rules import apply_rules
-from clickmart.llm.sentence_pieces import encode_texts, piece_text
+from clickmart.llm.sentence_pieces import checked_piece_ids
 from clickmart.llm.shard_table import assign_shards
 from clickmart.llm.source_mix import join_plan, plan_mix, times_taken
 from clickmart.llm.token_counts import n_tokens
@@ -38,9 +38,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document, and whether decoding them restores its text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(read_documents(spark, data_dir), model)
-    restored = piece_text(F.col("token_ids"), model).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "n_tokens", "token_ids", restored.alias("restored"))
+    encoded = read_documents(spark, data_dir).select("doc_id", checked_piece_ids(F.col("text"), model).alias("pieces"))
+    n_tokens = F.coalesce(F.size("pieces.token_ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "pieces.token_ids", "pieces.restored")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ its rules occur in the text in the rule's order.
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 from operator import or_
 
@@ -52,6 +51,15 @@ RULES = (
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
     ),
+    (
+        "BSD-3-Clause",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "The name of the author may not be used to endorse or promote products derived from this software without "
+        "specific prior written permission.",
+    ),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -119,6 +127,8 @@ NAMES = {
 GNU = {"GPL": ("General", ("2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",))}
 # How such notices start; all of them are read as "under" and the name.
 LEAD = r"^(?:this [a-z]+ is )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the |a )?"
+# In BSD licences each holder puts its own name here; one with a full stop even ends the sentence ("Inc. nor the names").
+NAMED = r"^(?:neither the names? of .*?)?\bnor the names of (?:its |the |their |any )?contributors may"
 RESERVED = "All-rights-reserved"
 WEAKER = {"BSD-2-Clause": "BSD-3-Clause", "0BSD": "ISC"}  # the first is part of the second's text
 
@@ -163,13 +173,9 @@ def sentences(text: Column, by_line: bool) -> Column:
 
 
 def _known_form(sentence: Column) -> Column:
-    return F.regexp_replace(F.trim(sentence), LEAD, "under ")
-
-
-def _may_match(text: Column, rules: tuple[tuple[str, ...], ...]) -> Column:
-    """Whether a text has the longest word of any rule; without them no rule can hold."""
-    longest = {max(re.findall(r"[^\W_]+", " ".join(texts).lower()), key=len) for _, *texts in rules}
-    return let(F.lower(text), lambda lower: reduce(or_, (F.contains(lower, F.lit(word)) for word in sorted(longest))))
+    """A sentence as rules have it: without what comes before "under", and without the names that licences leave blank."""
+    plain = F.regexp_replace(F.trim(sentence), LEAD, "under ")
+    return F.regexp_replace(plain, NAMED, "nor contributors may")
 
 
 def find_licenses(docs: DataFrame, rules: tuple[tuple[str, ...], ...] = RULES + NOTICES) -> DataFrame:
@@ -195,8 +201,7 @@ def find_licenses(docs: DataFrame, rules: tuple[tuple[str, ...], ...] = RULES +
         *(F.struct(F.lit(n).alias("reading"), sentences(F.col("text"), n == 0).alias("s")) for n in (0, 1))
     )
     found = (
-        docs.where(_may_match(F.col("text"), rules))
-        .select("doc_id", normalised(F.col("text")).alias("text"))
+        docs.select("doc_id", normalised(F.col("text")).alias("text"))
         .select("doc_id", F.explode(readings).alias("r"))
         .select("doc_id", "r.reading", F.posexplode("r.s").alias("at", "sentence"))
         .select("doc_id", "reading", "at", _known_form(F.col("sentence")).alias("sentence"))

@@ -64,8 +64,9 @@ def _word_windows(text: Column, size: int) -> Column:
 
 def _remaining(text: Column, covered: Column, n_lines: int, n_words: int) -> Column:
     """A text without the runs that start at ``covered``; where a line end goes between words that stay, one line end is left."""
-    indent = F.regexp_extract(text, f"^{SPACE}*", 0)
-    tokens = F.split(F.substring(text, F.length(indent) + 1, F.length(text)), f"(?<={SPACE})(?={NOT_SPACE})")
+    empty_lines = F.regexp_extract(text, f"^{SPACE}*\n", 0)
+    # a word with its indentation, and with what follows it up to the last line end or the next word
+    tokens = F.regexp_extract_all(text, F.lit(f"[{BLANKS}]*{NOT_SPACE}+(?:{SPACE}*\n|[{BLANKS}]*)"), F.lit(0))
 
     def cut(row: Column) -> Column:
         closes = F.transform(row, lambda token, i: F.when(F.contains(token, F.lit("\n")) | (i == F.size(row) - 1), i))
@@ -89,7 +90,7 @@ def _remaining(text: Column, covered: Column, n_lines: int, n_words: int) -> Col
             ended = following.isNull() & (at < F.size(row) - 1)
             return F.when(broken, F.concat(bare, F.lit("\n"))).when(ended, bare).otherwise(token)
 
-        start = F.when(F.get(kept, F.lit(0)) == 0, indent).otherwise("")
+        start = F.when(F.get(kept, F.lit(0)) == 0, empty_lines).otherwise("")
         return F.concat(start, F.array_join(F.transform(kept, piece), ""))
 
     return let(tokens, cut)
@@ -106,8 +107,8 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = 3, window_words: in
     a text, the earliest. Lines are compared without blanks at their ends,
     and words whatever white space lies between them, so a passage is found
     wherever in a line it starts; within one text, only whole lines count as
-    repeats. Of a passage that is not made of whole
-    lines, up to 15 words at either end can stay. Everything that is removed
+    repeats. Lines that stay keep their indentation. Of a passage that is not
+    made of whole lines, up to 15 words at either end can stay. Everything that is removed
     has an equal before it that stays.
 
     Columns ``n_lines_removed`` and ``n_words_removed`` (long) are added,

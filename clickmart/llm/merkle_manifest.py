@@ -106,6 +106,7 @@ def _ancestors(nodes: DataFrame) -> DataFrame:
 def _placed(leaves: DataFrame, part: str, order: list[str], p: str) -> DataFrame:
     """``leaves`` with their number in their part and the size of the part, without a task that gets a part whole."""
     tasks = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaves = leaves.checkpoint()  # the range partitioning below reads its input twice, and digests are small
     rows = leaves.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumn(p + "id", F.monotonically_increasing_id())
     rows = rows.checkpoint()
     task, local = F.shiftright(p + "id", 33), F.col(p + "id").bitwiseAND(F.lit((1 << 33) - 1))

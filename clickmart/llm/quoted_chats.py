@@ -2,7 +2,9 @@
 
 Quoted lines start with ``>``, once for each level. What a message quotes at
 the first level is looked up among earlier messages, as a whole and then line
-by line; the message that wrote most of the quote is the one replied to.
+by line; the message that wrote most of the quote is the one replied to. Where
+several wrote the same, the next level tells which of them is meant: it is what
+that message quoted itself.
 Following the replies gives conversations, and the quotes are left out.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql.window import Window
 
 from clickmart.config import shared_root
 
-COMMON = 200  # lines that more messages wrote say little about which one is quoted
+COMMON = 200  # lines with more writers are looked up by the set of such lines in a message; the links are the same
 
 
 def _lines(text: Column) -> Column:
@@ -54,40 +56,56 @@ def _last_writers(passages: DataFrame) -> DataFrame:
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """What each message writes (``level`` 0) and quotes (1): ``lines`` with code and length, and the code of the ``whole``."""
+    """What each message writes (``level`` 0) and quotes (1).
 
-    def at_level(level: int) -> Column:
-        plain = F.transform(
-            F.filter(_lines(F.col("text")), lambda line: line["level"] == level),
-            lambda line: F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", ""),
-        )
-        return F.struct(F.lit(level).alias("level"), F.filter(plain, lambda line: line != "").alias("lines"))
+    ``lines`` has the code and length of each line and ``whole`` the code of
+    all of them; ``below`` is the code of what stands one level deeper, if
+    anything does.
+    """
+    plain = F.transform(
+        _lines(F.col("text")),
+        lambda line: F.struct(line["level"].alias("level"), F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", "").alias("body")),
+    )
+    rows = messages.where("message_id is not null").select(F.col("message_id").alias("at"), F.filter(plain, lambda line: line["body"] != "").alias("rows"))
 
-    coded = F.transform("part.lines", lambda line: F.struct(F.xxhash64(line).alias("code"), F.length(line).alias("length")))
+    def at_level(n: int) -> Column:
+        return F.transform(F.filter("rows", lambda line: line["level"] == n), lambda line: line["body"])
+
+    code = lambda lines: F.when(F.size(lines) > 0, F.xxhash64(F.array_join(lines, "")))
+    coded = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("code"), F.length(line).alias("length")))
+    parts = F.array(*(F.struct(F.lit(n).alias("level"), F.col("texts")[n].alias("lines"), code(F.col("texts")[n + 1]).alias("below")) for n in (0, 1)))
     return (
-        messages.where("message_id is not null")
-        .select(F.col("message_id").alias("at"), F.explode(F.array(at_level(0), at_level(1))).alias("part"))
-        .where("size(part.lines) > 0")
-        .select("at", "part.level", F.xxhash64(F.array_join("part.lines", "")).alias("whole"), coded.alias("lines"))
+        rows.select("at", F.array(*map(at_level, range(3))).alias("texts"))
+        .select("at", F.inline(parts))
+        .where("size(lines) > 0")
+        .select("at", "level", code(F.col("lines")).alias("whole"), "below", coded.alias("lines"))
     )
 
 
-def _candidates(passages: DataFrame, quoted: DataFrame, wrote: DataFrame) -> DataFrame:
-    """(at, writer): earlier messages that may have written most of a quote.
+def _with_below(code: Column) -> Column:
+    """A row for a passage, and one for the passage together with what stands below it."""
+    both = F.when(F.col("below").isNotNull(), F.struct(F.xxhash64(code, "below").alias("code"), F.lit(True).alias("deep")))
+    return F.inline(F.array_compact(F.array(F.struct(code.alias("code"), F.lit(False).alias("deep")), both)))
+
+
+def _common_writers(quoted: DataFrame, wrote: DataFrame, below: DataFrame) -> DataFrame:
+    """(at, writer): for each set of common lines that overlaps with a quote, the latest earlier message with just this set.
 
-    All writers of a line count, unless it has more than ``COMMON`` of them.
-    Of a line that common, and of two lines in a row, the latest does.
+    Messages with the same set match a quote equally well as long as they
+    wrote none of its rarer lines, so the latest stands for all, and the latest
+    with the right quote of its own for those. Only sets are paired with each
+    other, not messages.
     """
-    common = wrote.groupBy("code").count().where(F.col("count") > COMMON).select("code")
-    writers = quoted.join(common, "code", "left_anti").join(wrote, "code").where("writer < at").select("at", "writer")
 
-    def pair(lines: Column, i: Column) -> Column:
-        return F.xxhash64(F.get(lines, i)["code"], F.get(lines, i + 1)["code"])
+    def sets(rows: DataFrame, level: int) -> DataFrame:
+        found = rows.groupBy("at").agg(F.sort_array(F.collect_set("code")).alias("codes"))
+        return found.select("at", F.xxhash64("codes").alias("set"), "codes").join(below.where(F.col("level") == level).drop("level"), "at").checkpoint()
 
-    pairs = F.transform("lines", lambda line, i: F.when(i + 1 < F.size("lines"), pair(F.col("lines"), i)))
-    runs = F.concat(F.transform("lines", lambda line: line["code"]), F.array_compact(pairs))
-    latest = _last_writers(passages.select("at", "level", F.explode(runs).alias("code"))).select("at", "writer")
-    return writers.unionByName(latest.join(quoted.select("at").distinct(), "at", "left_semi")).distinct()
+    asking, written = sets(quoted, 1), sets(wrote.withColumnRenamed("writer", "at"), 0)
+    asked_sets, written_sets = (x.select("set", "codes").distinct().select("set", F.explode("codes").alias("code")) for x in (asking, written))
+    pairs = asked_sets.join(written_sets.withColumnRenamed("set", "match"), "code").select("set", "match").distinct()
+    asked = asking.join(pairs, "set").select("at", F.lit(1).alias("level"), _with_below(F.col("match")))
+    return _last_writers(asked.unionByName(written.select("at", F.lit(0).alias("level"), _with_below(F.col("set"))))).select("at", "writer")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -95,12 +113,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Later messages have larger ids. Passages are compared in lower case,
     without punctuation and blanks. A message that says just what is quoted
-    wins, the latest of several. Else all quoted lines that a message wrote
-    are counted, and the one with most characters wins, then the latest.
+    wins. Else all quoted lines that a message wrote are counted, and the one
+    with most characters wins. Of several that match equally, one that itself
+    quotes what is quoted at the second level goes first, then the latest.
     """
     passages = _passages(messages).checkpoint()
-    whole = _last_writers(passages.select("at", "level", F.col("whole").alias("code")))
-    whole = whole.groupBy("at").agg(F.max("writer").alias("writer")).checkpoint()
+    whole = _last_writers(passages.select("at", "level", _with_below(F.col("whole"))))
+    whole = whole.groupBy("at").agg(F.max(F.struct("deep", "writer"))["writer"].alias("writer")).checkpoint()
+    below = passages.groupBy("at", "level").agg(F.max("below").alias("below"))
     lines = passages.select("at", "level", F.explode("lines").alias("line")).select("at", "level", "line.*")
     quoted = lines.where("level = 1").join(whole, "at", "left_anti").groupBy("at", "code").agg(F.sum("length").alias("length")).checkpoint()
     links = whole.select(F.col("at").alias("message_id"), F.col("writer").alias("reply_to"))
@@ -108,10 +128,17 @@ def link_replies(messages: DataFrame) -> DataFrame:
         return links
     wrote = lines.where("level = 0").select("code", F.col("at").alias("writer")).distinct()
     wrote = wrote.join(quoted.select("code").distinct(), "code", "left_semi").checkpoint()
-    votes = _candidates(passages, quoted, wrote).join(quoted, "at").join(wrote, ["writer", "code"])
-    votes = votes.groupBy("at", "writer").agg(F.sum("length").alias("length"))
-    best = votes.groupBy("at").agg(F.max(F.struct("length", "writer")).alias("best"))
-    return links.unionByName(best.select(F.col("at").alias("message_id"), F.col("best.writer").alias("reply_to")))
+    common = wrote.groupBy("code").count().where(F.col("count") > COMMON).select("code").checkpoint()
+    candidates = quoted.join(common, "code", "left_anti").join(wrote, "code").where("writer < at").select("at", "writer")
+    if not common.isEmpty():
+        often_quoted, often_written = (rows.join(common, "code", "left_semi") for rows in (quoted, wrote))
+        candidates = candidates.unionByName(_common_writers(often_quoted, often_written, below))
+    votes = candidates.distinct().join(quoted, "at").join(wrote, ["writer", "code"]).groupBy("at", "writer").agg(F.sum("length").alias("length"))
+    asked = below.where("level = 1").select("at", F.col("below").alias("asked"))
+    own = below.where("level = 0").select(F.col("at").alias("writer"), F.col("below").alias("own"))
+    deep = F.coalesce(F.col("asked") == F.col("own"), F.lit(False)).alias("deep")
+    best = votes.join(asked, "at").join(own, "writer").groupBy("at").agg(F.max(F.struct("length", deep, "writer"))["writer"].alias("reply_to"))
+    return links.unionByName(best.select(F.col("at").alias("message_id"), "reply_to"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

@@ -22,12 +22,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a blank
-KNOWN_WORDS = 300_000  # words whose ids a task remembers at most
-KNOWN_PAIRS = 300_000
+KNOWN_WORDS = 200_000  # words whose ids a task remembers at most
+KNOWN_PAIRS = 250_000  # with the other caches some 120 MB a task
 
 
 class Vocabulary:
@@ -153,9 +154,10 @@ class Vocabulary:
         self.known.update(self.encode_words(set().union(*by_text).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in by_text]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids, without the blank that encoding puts before the first word."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+
+def join_pieces(pieces: list[bytes], ids: list[int]) -> str:
+    """The text of a list of ids, without the blank that encoding puts before the first word."""
+    return b"".join(map(pieces.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
 def marked_words(text: str) -> list[str]:
@@ -187,12 +189,6 @@ def _encoded(texts: pa.Array, vocabulary: Vocabulary, texts_at_once: int = 500)
     return pa.ListArray.from_arrays(pa.array(ends), ids, mask=texts.is_null())
 
 
-def _decoded(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
-    ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-    texts = [vocabulary.decode(ids[a:b].tolist()) for a, b in itertools.pairwise(ends)]
-    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-
-
 def piece_ids(text: Column, model_path: str) -> Column:
     """The ids of a text's pieces (array of int); null for a null text, none for an empty one.
 
@@ -209,14 +205,38 @@ def piece_ids(text: Column, model_path: str) -> Column:
     return encode(text)
 
 
-def piece_text(ids: Column, model_path: str) -> Column:
-    """The text that a list of piece ids stands for; null for null."""
+def checked_piece_ids(text: Column, model_path: str) -> Column:
+    """``token_ids`` as ``piece_ids`` gives them, and whether decoding them restores the text (``restored``).
+
+    One Python worker does both, so that a task holds the vocabulary once.
+    """
     model = Path(model_path).read_bytes()
 
+    @F.arrow_udf("token_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            vocabulary = _vocabulary(model)
+            ids = _encoded(texts, vocabulary)
+            restored = pc.fill_null(pc.equal(_decoded(ids, vocabulary.texts), texts), True)
+            yield pa.StructArray.from_arrays([ids, restored], ["token_ids", "restored"])
+
+    return encode(text)
+
+
+def _decoded(lists: pa.ListArray, pieces: list[bytes]) -> pa.Array:
+    ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    texts = [join_pieces(pieces, ids[a:b].tolist()) for a, b in itertools.pairwise(ends)]
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+
+def piece_text(ids: Column, model_path: str) -> Column:
+    """The text that a list of piece ids stands for; null for null. Tasks get the texts of the pieces only."""
+    pieces = Vocabulary(Path(model_path).read_bytes()).texts
+
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield _decoded(lists, _vocabulary(model))
+            yield _decoded(lists, pieces)
 
     return decode(ids)
 

@@ -8,6 +8,7 @@ one lookup in a small broadcast table.
 from __future__ import annotations
 
 from hashlib import blake2b
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ def claim_slots(shards: list[str], table_size: int = TABLE_SIZE) -> list[int]:
     """
     if not 0 < len(shards) <= table_size or len(set(shards)) < len(shards):
         raise ValueError("shards need different names, and at most one shard per slot")
+    if table_size < 2 or any(table_size % n == 0 for n in range(2, isqrt(table_size) + 1)):
+        raise ValueError(f"the table size must be prime, not {table_size}: else some shards would never find a free slot")
     digests = [blake2b(name.encode(), digest_size=16).digest() for name in shards]
     wanted = [int.from_bytes(d[:8], "big") % table_size for d in digests]
     strides = [int.from_bytes(d[8:], "big") % (table_size - 1) + 1 for d in digests]

@@ -18,7 +18,7 @@ from clickmart.llm.line_dedup import drop_repeated_lines
 from clickmart.llm.near_duplicates import group_near_duplicates
 from clickmart.llm.quality_rules import apply_rules
 from clickmart.llm.quoted_chats import build_conversations
-from clickmart.llm.sentence_pieces import Vocabulary, encode_texts, piece_text
+from clickmart.llm.sentence_pieces import Vocabulary, checked_piece_ids, encode_texts, piece_text
 from clickmart.llm.shard_table import assign_shards, claim_slots, write_shards
 from clickmart.llm.source_mix import join_plan, plan_mix, times_taken
 
@@ -69,8 +69,10 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd, empty):
     texts = ["a  b\n c ", "   x", "日本  日  本\U0001f600", "def f(x):\n        return x", "Zwölf Boxkämpfer", "x" * 300, " " * 40, "a\x00b\r\n"]
     docs = table(spark, list(enumerate(texts, 10))).unionByName(odd)
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    rows = encode_texts(docs, MODEL).withColumn("again", piece_text(F.col("token_ids"), MODEL)).collect()
+    checked = checked_piece_ids(F.col("text"), MODEL)
+    rows = encode_texts(docs, MODEL).withColumn("again", piece_text(F.col("token_ids"), MODEL)).withColumn("checked", checked).collect()
     for row in rows:
+        assert row.checked.token_ids == row.token_ids and row.checked.restored
         assert row.token_ids == (None if row.text is None else library.encode(row.text))
         assert row.again == row.text and row.n_tokens == len(row.token_ids or [])
     assert encode_texts(empty, MODEL).count() == 0
@@ -158,6 +160,24 @@ def test_repeated_passages_are_found_inside_lines(spark):
         assert rows[i].text.count("\n") == 2 and rows[i].n_lines_removed == 0
 
 
+def test_lines_that_stay_are_unchanged(spark):
+    """Indented lines, of which every run of three that was seen before goes."""
+    rng = np.random.default_rng(8)
+    texts = [(i, "\n".join(" " * rng.integers(0, 9) + f"do {n} {n % 3}" for n in rng.integers(0, 4, 12))) for i in range(80)]
+    seen, expected = set(), {}
+    for i, text in texts:
+        lines = text.split("\n")
+        runs = [tuple(line.strip() for line in lines[at : at + 3]) for at in range(len(lines) - 2)]
+        again = [run in seen or run in runs[:at] for at, run in enumerate(runs)]
+        expected[i] = [line for n, line in enumerate(lines) if not any(again[max(0, n - 2) : n + 1])]
+        seen.update(runs)
+    got = {row.doc_id: row.text.split("\n") if row.text else [] for row in drop_repeated_lines(table(spark, texts)).collect()}
+    assert got == expected and any(0 < len(lines) < 12 for lines in got.values())
+    loop = "for x in y:\n    a()\n    b()\n"
+    rows = drop_repeated_lines(table(spark, [(1, loop), (2, f"\n\n  z = 1\n\n{loop}\n  print(y)\n"), (3, f"{loop}print(z)")])).collect()
+    assert {row.doc_id: row.text for row in rows} == {1: loop, 2: "\n\n  z = 1\n\n  print(y)\n", 3: "print(z)"}
+
+
 def test_licenses_need_their_sentences_in_order(spark, odd, empty):
     texts = [(i, "Intro without an end\n" + "\n".join(" ".join(rule[1:]).split(" and "))) for i, rule in enumerate(RULES) if " and " not in " ".join(rule[1:])]
     mit = next(rule for rule in RULES if len(rule) == 3 and rule[0] == "MIT")
@@ -233,6 +253,12 @@ def test_shards_are_even_and_stable(spark, odd, workdir):
     assert spark.read.parquet(f"{workdir}/shards").count() == odd.count()
 
 
+def test_shard_tables_need_a_prime_size(spark, empty):
+    with pytest.raises(ValueError, match="prime"):
+        claim_slots(["a", "b", "c"], 12)
+    assert claim_slots(["a"], 2) == [0, 0] and assign_shards(empty, ["a", "b"]).count() == 0
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))

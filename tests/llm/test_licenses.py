@@ -28,3 +28,19 @@ def test_common_licences_and_reserved_rights(spark):
     }
     docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
     assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == list(enumerate(texts))
+
+
+def test_short_notices_and_names_inside_sentences(spark):
+    """Holders put their own names into a BSD licence; the names here are made up."""
+    clause = "3. {} may be used to endorse or promote products derived from this software without specific prior written permission."
+    texts = [
+        ("MIT", "Available under MIT."),
+        ("ISC", "Distributed under ISC."),
+        ("Zlib", "Released under Zlib"),
+        ("BSD-3-Clause", f"{BSD}\n{clause.format('Neither the name of Example Inc. nor the names of its contributors')}"),
+        ("BSD-3-Clause", f"{BSD}\n{clause.format('Neither the name of the River Institute nor the names of its\ncontributors')}"),
+        ("BSD-3-Clause", f"{BSD}\n{clause.format('The name of the author').replace('may be', 'may not be')}"),
+        ("BSD-2-Clause", f"{BSD}\nNeither the name of the town nor the names of its streets are known."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, license) for i, (license, _) in enumerate(texts)]
