@@ -8,6 +8,7 @@ a fresh folder below the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import secrets
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from clickmart.plans import (
     profiles,
     revenue,
     series,
+    sharing,
     traffic,
 )
 from clickmart.plans import reports
@@ -532,6 +534,34 @@ def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles and identity -------------------------------------------------------
 
 
+def _stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """``df`` written as a table of a new folder, and read back."""
+    path = f"{config.new_work_dir(spark, name)}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the periods of every browser's profile, to join events with the profile of their day."""
+    return _stored(profiles.profile_history(Inputs(spark, data_dir).table("user_snapshots")), spark, "profile_history")
+
+
+def shareable_events(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Store a copy of the events for people outside the shop; without a ``secret`` a new one is made and forgotten."""
+    return _stored(sharing.shareable_events(Inputs(spark, data_dir).raw, secret or secrets.token_hex(32)), spark, "shareable_events")
+
+
+def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order table for finance, with refunds set against purchases."""
+    return _stored(revenue.order_ledger(Inputs(spark, data_dir).raw), spark, "order_ledger")
+
+
+def cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in carts, at today's list price."""
+    inputs = Inputs(spark, data_dir)
+    return products.cart_reminders(inputs.raw, inputs.table("item_catalog"))
+
+
 def current_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshots into a stored profile table, one month of updates after the other, and return it."""
     snapshots = Inputs(spark, data_dir).table("user_snapshots")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickmart.functions.dates import month_start, parse_date
+from clickmart.functions.params import param_string
 
 PLACEHOLDER_ID = "(not set)"
 
@@ -272,3 +273,29 @@ def campaign_roas(staged: DataFrame, ad_costs: DataFrame) -> DataFrame:
         rev.alias("revenue_usd"),
         F.try_divide(rev, F.nullif(cost, F.lit(0.0))).alias("roas"),
     )
+
+
+def cart_reminders(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Active products that a browser put in its cart and has not bought since.
+
+    Cart events and purchases meet in one aggregate of latest times, so
+    repeated deliveries change nothing and a browser with very many events is
+    folded inside each task. The catalog has a fixed size and is broadcast.
+    """
+    at, never = F.timestamp_micros("event_timestamp"), F.lit(None).cast("timestamp")
+    known = raw.where(F.col("user_pseudo_id").isNotNull())
+    added = known.where("event_name = 'add_to_cart'").select(
+        "user_pseudo_id", param_string("item_id").alias("item_id"), at.alias("added"), never.alias("bought")
+    )
+    bought = known.where("event_name = 'purchase'").select(
+        "user_pseudo_id", F.explode("items.item_id").alias("item_id"), never.alias("added"), at.alias("bought")
+    )
+    latest = (
+        added.unionByName(bought)
+        .where("item_id is not null")
+        .groupBy("user_pseudo_id", "item_id")
+        .agg(F.max("added").alias("added_at"), F.max("bought").alias("bought_at"))
+        .where("added_at is not null and (bought_at is null or added_at > bought_at)")
+    )
+    listed = catalog.where("is_active").select("item_id", "item_name", "list_price_usd")
+    return latest.drop("bought_at").join(F.broadcast(listed), "item_id").select("user_pseudo_id", "item_id", "added_at", "item_name", "list_price_usd")

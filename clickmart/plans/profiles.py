@@ -40,6 +40,35 @@ def newest_profiles(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_pseudo_id").agg(newest.alias("p")).select("user_pseudo_id", "p.*")
 
 
+def profile_history(snapshots: DataFrame) -> DataFrame:
+    """One row per browser and period in which its profile stayed the same.
+
+    Of a day's snapshots the newest counts. ``valid_to`` is the day before the
+    next period starts, NULL for the last one, so an event falls into the one
+    period with ``event_date >= valid_from`` that has no end or ends on
+    ``event_date`` or later. Repeated snapshots and their order don't matter.
+    """
+    profile = ("user_id", "country", "device_category", "language")
+    rows = snapshots.select(
+        "user_pseudo_id",
+        parse_date("last_updated_date").alias("valid_from"),
+        "occurrence_date",
+        F.col("user_info.last_active_timestamp").alias("last_active"),
+        "user_id",
+        F.col("geo.country").alias("country"),
+        F.col("device.category").alias("device_category"),
+        F.col("device.language").alias("language"),
+    )
+    # folded inside each task first; the windows then see one row per browser and day
+    newest = F.max(F.struct("occurrence_date", "last_active", *profile))
+    days = rows.groupBy("user_pseudo_id", "valid_from").agg(newest.alias("newest"))
+    days = days.select("user_pseudo_id", "valid_from", F.struct(*(f"newest.{name}" for name in profile)).alias("profile"))
+    in_time = Window.partitionBy("user_pseudo_id").orderBy("valid_from")
+    starts = days.withColumn("before", F.lag("profile").over(in_time)).where(~F.col("profile").eqNullSafe(F.col("before")))
+    valid_to = F.date_sub(F.lead("valid_from").over(in_time), 1)
+    return starts.select("user_pseudo_id", "valid_from", valid_to.alias("valid_to"), "profile.*")
+
+
 PROFILE_SCHEMA = (
     "user_pseudo_id string, user_id string, last_updated_date date, occurrence_date date, "
     "last_active timestamp, country string, device_category string, audience_count int"

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.dates import parse_date
+from clickmart.operators.facts import build_transactions
+from clickmart.operators.staging import stage_events
 
 PLACEHOLDER_ID = "(not set)"
 
@@ -82,3 +84,44 @@ def late_revenue(raw: DataFrame, window_days: int = 3) -> DataFrame:
         ),
         F.max(delay).cast("int").alias("max_delay_days"),
     )
+
+
+def order_ledger(raw: DataFrame) -> DataFrame:
+    """One row per order id: what was paid, what was refunded since, and where that leaves the order.
+
+    A purchase sent again counts once, by its largest revenue, and a refund
+    delivered again is left out whatever its delivery day. Purchases and
+    refunds meet in one aggregate, which folds repeats inside each task.
+    """
+    named = F.col("transaction_id") != PLACEHOLDER_ID
+    none = lambda kind: F.lit(None).cast(kind)
+    purchases = build_transactions(stage_events(raw)).where(named).select(
+        "transaction_id", F.col("event_date").alias("bought"), "revenue_usd", none("date").alias("returned"), none("double").alias("refund_usd")
+    )
+    refunds = (
+        _refunds(raw).where(F.col("ecommerce.transaction_id").isNotNull())
+        .drop("export_date")
+        .distinct()
+        .select(
+            F.col("ecommerce.transaction_id").alias("transaction_id"),
+            none("date").alias("bought"),
+            none("double").alias("revenue_usd"),
+            parse_date("event_date").alias("returned"),
+            F.col("ecommerce.refund_value_in_usd").alias("refund_usd"),
+        )
+        .where(named)
+    )
+    orders = purchases.unionByName(refunds).groupBy("transaction_id").agg(
+        F.count("bought").alias("purchase_rows"),
+        F.min("bought").alias("purchase_date"),
+        F.coalesce(F.max("revenue_usd"), F.lit(0.0)).alias("gross_usd"),
+        F.coalesce(F.sum("refund_usd"), F.lit(0.0)).alias("refunded_usd"),
+        F.max("returned").alias("last_refund_date"),
+    )
+    status = (
+        F.when(F.col("purchase_rows") == 0, "no_purchase")
+        .when(F.col("last_refund_date").isNull(), "paid")
+        .when(F.col("net_usd") < 0.005, "refunded")
+        .otherwise("part_refunded")
+    )
+    return orders.withColumn("net_usd", F.col("gross_usd") - F.col("refunded_usd")).withColumn("status", status)
