@@ -37,11 +37,11 @@ def _line_windows(text: Column, size: int) -> Column:
 
 
 def _lowest(values: Column, width: int) -> Column:
-    """For each place, the smallest of ``width`` values from there on; ``width`` is a power of two and each pass doubles the reach."""
+    """For each place, the smallest of ``width`` values from there on; ``width`` is a power of four and each pass reaches four times as far."""
     if width == 1:
         return values
-    half = width // 2
-    return let(_lowest(values, half), lambda low: F.transform(low, lambda x, i: F.least(x, F.get(low, i + half))))
+    step = width // 4
+    return let(_lowest(values, step), lambda low: F.transform(low, lambda x, i: F.least(x, *(F.get(low, i + step * k) for k in (1, 2, 3)))))
 
 
 def _word_windows(text: Column, size: int) -> Column:
