@@ -534,7 +534,7 @@ def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles and identity -------------------------------------------------------
 
 
-def _stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """``df`` written as a table of a new folder, and read back."""
     path = f"{config.new_work_dir(spark, name)}/{name}"
     df.write.parquet(path)
@@ -543,17 +543,17 @@ def _stored(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods of every browser's profile, to join events with the profile of their day."""
-    return _stored(profiles.profile_history(Inputs(spark, data_dir).table("user_snapshots")), spark, "profile_history")
+    return _written(spark, "profile_history", profiles.profile_history(Inputs(spark, data_dir).table("user_snapshots")))
 
 
 def shareable_events(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Store a copy of the events for people outside the shop; without a ``secret`` a new one is made and forgotten."""
-    return _stored(sharing.shareable_events(Inputs(spark, data_dir).raw, secret or secrets.token_hex(32)), spark, "shareable_events")
+    return _written(spark, "shareable_events", sharing.shareable_events(Inputs(spark, data_dir).raw, secret or secrets.token_hex(32)))
 
 
 def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order table for finance, with refunds set against purchases."""
-    return _stored(revenue.order_ledger(Inputs(spark, data_dir).raw), spark, "order_ledger")
+    return _written(spark, "order_ledger", revenue.order_ledger(Inputs(spark, data_dir).raw))
 
 
 def cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
