@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart import config
-from clickmart.operators import checks, facts, refresh, session_recovery
+from clickmart.operators import checked_build, checks, facts, order_lookup, refresh, session_recovery
 from clickmart.operators.staging import as_view, stage_events
 from clickmart.operators.storage import write_table
 from clickmart.plans import (
     approx,
     audits,
+    cube,
     customers,
     daily,
     journeys,
@@ -185,6 +186,11 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.mark_run(checks.run_checks({"stg_events": i.staged, **stored}).checkpoint(), root)
 
 
+def check_while_writing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact tables and report every declared check per day, from counts taken while writing."""
+    return checked_build.build_and_check(spark, Inputs(spark, data_dir).raw, config.new_work_dir(spark, "marts"))
+
+
 def staging_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged events breaking the staging not-null checks, with the failed check."""
     return checks.staging_null_rows(Inputs(spark, data_dir).staged)
@@ -541,6 +547,12 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store visits, visitors, orders and revenue for every mix of date, country, device and medium."""
+    i = Inputs(spark, data_dir)
+    return _written(spark, "dashboard_cube", cube.dashboard_cube(i.sessions, i.transactions))
+
+
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods of every browser's profile, to join events with the profile of their day."""
     return _written(spark, "profile_history", profiles.profile_history(Inputs(spark, data_dir).table("user_snapshots")))
@@ -556,6 +568,17 @@ def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, "order_ledger", revenue.order_ledger(Inputs(spark, data_dir).raw))
 
 
+def find_order(spark: SparkSession, data_dir: str, transaction_id: str | None = None) -> DataFrame:
+    """Store orders and items, and look up one order there; by default the one with the greatest id."""
+    raw = Inputs(spark, data_dir).raw
+    if transaction_id is None:
+        named = (F.col("event_name") == "purchase") & (F.col("ecommerce.transaction_id") != revenue.PLACEHOLDER_ID)
+        transaction_id = raw.where(named).agg(F.max("ecommerce.transaction_id")).first()[0]
+    root = config.new_work_dir(spark, "marts")
+    refresh.full_refresh(spark, raw, root, tables=("fct_transactions", "fct_items"))
+    return order_lookup.find_order(spark, root, transaction_id)
+
+
 def cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products left in carts, at today's list price."""
     inputs = Inputs(spark, data_dir)

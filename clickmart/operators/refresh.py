@@ -90,10 +90,12 @@ def daily_from_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(
-    spark: SparkSession, raw: DataFrame, root: str, delivered_by=None, tables=FACT_TABLES
+    spark: SparkSession, raw: DataFrame, root: str, delivered_by=None, tables=FACT_TABLES, observed=None
 ) -> DataFrame:
     """Rebuild the fact tables under ``root`` from every event and report rows per day.
 
+    ``observed`` may map tables to what ``write_table`` is to observe of them.
+
     Returns ``(table_name, event_date, row_count)`` read back from storage.
     The last delivery day is noted, so that ``repair.repair_late_days`` knows
     what came later.
@@ -103,7 +105,7 @@ def full_refresh(
     last = raw.agg(F.max("export_date")).first()[0]
     staged = stage_events(raw)
     for table in tables:
-        rebuild(spark, staged, root, table)
+        rebuild(spark, staged, root, table, (observed or {}).get(table))
     if set(tables) == set(FACT_TABLES):
         note_deliveries(spark, run, last)
     touch(spark, f"{run}/{FINISHED}")
@@ -126,10 +128,10 @@ def last_delivery(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def rebuild(spark: SparkSession, staged: DataFrame, root: str, table: str) -> None:
+def rebuild(spark: SparkSession, staged: DataFrame, root: str, table: str, observed=None) -> None:
     """Replace one table by what all staged events give; daily metrics come from the stored tables."""
     built = daily_from_stored(spark, root) if table == "fct_daily_metrics" else EVENT_BUILDERS[table](staged)
-    write_table(built, table_location(root, table), facts.CLUSTER_COLUMNS[table])
+    write_table(built, table_location(root, table), facts.CLUSTER_COLUMNS[table], observed=observed)
 
 
 def open_run(spark: SparkSession, root: str, name: str, resume: bool = True) -> str:

@@ -16,10 +16,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+# Columns by which single rows are looked up. Their files carry a Bloom filter,
+# so that a lookup skips the row groups that don't hold the value.
+LOOKUP_COLUMNS = ("transaction_id",)
+
+
 @dataclass
 class MergeResult:
     table: str
@@ -58,7 +63,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
-def _laid_out(df: DataFrame, cluster_by) -> DataFrame:
+def _laid_out(df: DataFrame, cluster_by, observed=None) -> DataFrame:
     """Rows brought together by day and sorted by the cluster columns within each task.
 
     Adaptive execution splits a day that is larger than the advisory
@@ -66,12 +71,29 @@ def _laid_out(df: DataFrame, cluster_by) -> DataFrame:
     write makes files of about that size. The input is evaluated once.
     """
     order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
-    return df.hint("rebalance", "event_date").sortWithinPartitions(*order)
+    rows = df.hint("rebalance", "event_date")
+    if observed:
+        observation, columns = observed
+        rows = rows.observe(observation, *columns)
+    return rows.sortWithinPartitions(*order)
+
 
+def _by_day(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer into day partitions, with Bloom filters on the lookup columns that ``rows`` has."""
+    writer = rows.write.mode(mode).partitionBy("event_date")
+    for column in set(LOOKUP_COLUMNS) & set(rows.columns):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    return writer.option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the values of each row group
 
-def write_table(df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite") -> None:
-    """Write a fact table partitioned by day, rows ordered by ``cluster_by`` within each day."""
-    _laid_out(df, cluster_by).write.mode(mode).partitionBy("event_date").parquet(path)
+
+def write_table(df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite", observed=None) -> None:
+    """Write a fact table partitioned by day, rows ordered by ``cluster_by`` within each day.
+
+    ``observed`` is an ``Observation`` with its aggregate columns. They are
+    worked out by the tasks that write the files, after the last shuffle, so
+    each stored row counts once even if an executor is lost on the way.
+    """
+    _by_day(_laid_out(df, cluster_by, observed), mode).parquet(path)
 
 
 def overwrite_days(df: DataFrame, path: str, cluster_by=(), laid_out: bool = False) -> None:
@@ -83,13 +105,7 @@ def overwrite_days(df: DataFrame, path: str, cluster_by=(), laid_out: bool = Fal
     """
     order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
     rows = df.sortWithinPartitions(*order) if laid_out else _laid_out(df, cluster_by)
-    (
-        rows
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    _by_day(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def replace_days(df: DataFrame, path: str, days, cluster_by=()) -> None:

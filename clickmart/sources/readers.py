@@ -6,10 +6,12 @@ where a deployment keeps its data.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.functions.dates import date_text
 from clickmart.sources import schemas
 
 TABLE_SCHEMAS = {
@@ -39,6 +41,29 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.WEB_EVENTS).parquet(path)
 
 
+def read_event_days(
+    spark: SparkSession, folder: str, first: str | dt.date, last: str | dt.date, prefix: str = "events_"
+) -> DataFrame:
+    """Read the daily shards from ``first`` to ``last``, both included, and touch no other.
+
+    A shard is a file or folder called ``prefix`` and its day (``yyyyMMdd``),
+    with or without ``.parquet``. Shards are chosen by name before Spark
+    lists their files, so years of history cost one folder listing. Days without a
+    shard have no rows.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    low, high = date_text(first), date_text(last)
+    chosen = []
+    for status in listed:
+        day = status.getPath().getName().removesuffix(".parquet")
+        if day.startswith(prefix) and low <= day.removeprefix(prefix) <= high and len(day) == len(prefix) + len(low):
+            chosen.append(status.getPath().toString())
+    if not chosen:
+        return spark.createDataFrame([], schemas.WEB_EVENTS)
+    return spark.read.schema(schemas.WEB_EVENTS).parquet(*sorted(chosen))
+
+
 def read_mart(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored day-partitioned fact table in its declared column order.
 
