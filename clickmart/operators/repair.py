@@ -39,7 +39,21 @@ def days_delivered_after(raw: DataFrame, last: str | dt.date) -> list[str]:
     return sorted(row["event_date"] for row in late.collect())
 
 
-def _rows_per_day(spark: SparkSession, root: str, tables: list[str], days: list[dt.date]) -> dict[tuple[str, dt.date], int]:
+def rebuild_days(spark: SparkSession, staged: DataFrame, root: str, table: str, days: list[dt.date]) -> None:
+    """Replace ``days`` of one stored fact table by what ``staged``, all events of these days, gives.
+
+    Daily metrics come from the stored sessions and transactions, so these go first.
+    """
+    if table in EVENT_BUILDERS:
+        built = EVENT_BUILDERS[table](staged)
+    else:
+        parts = (read_fact(spark, root, name).where(F.col("event_date").isin(days)) for name in ("fct_sessions", "fct_transactions"))
+        built = facts.build_daily_metrics(*parts)
+    columns = [field.name for field in TABLE_SCHEMAS[table].fields]
+    replace_days(built.select(*columns), table_location(root, table), days, facts.CLUSTER_COLUMNS[table])
+
+
+def rows_per_day(spark: SparkSession, root: str, tables: list[str], days: list[dt.date]) -> dict[tuple[str, dt.date], int]:
     """Stored rows of each table and day; Spark takes them from the files' footers."""
     found = {}
     for table in tables:
@@ -75,22 +89,16 @@ def repair_late_days(
     last = raw.agg(F.max("export_date")).first()[0]
     days = [as_date(text) for text in texts]
     stored = [table for table in FACT_TABLES if is_complete(spark, table_location(root, table))]
-    before = _rows_per_day(spark, root, stored, days)
+    before = rows_per_day(spark, root, stored, days)
     run = open_run(spark, root, "repair", resume=False)
     staged = stage_events(raw.where(F.col("event_date").isin(texts)))
     for table in FACT_TABLES:
         if table not in stored:
             rebuild(spark, stage_events(raw), root, table)
             continue
-        if table in EVENT_BUILDERS:
-            built = EVENT_BUILDERS[table](staged)
-        else:
-            parts = (read_fact(spark, root, name).where(F.col("event_date").isin(days)) for name in ("fct_sessions", "fct_transactions"))
-            built = facts.build_daily_metrics(*parts)
-        columns = [field.name for field in TABLE_SCHEMAS[table].fields]
-        replace_days(built.select(*columns), table_location(root, table), days, facts.CLUSTER_COLUMNS[table])
+        rebuild_days(spark, staged, root, table, days)
     note_deliveries(spark, run, last)
     touch(spark, f"{run}/{FINISHED}")
-    after = _rows_per_day(spark, root, list(FACT_TABLES), days)
+    after = rows_per_day(spark, root, list(FACT_TABLES), days)
     report = [(*key, before.get(key, 0), after.get(key, 0)) for key in sorted(before.keys() | after.keys())]
     return spark.createDataFrame(report, REPORT_SCHEMA)

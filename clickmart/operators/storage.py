@@ -63,52 +63,56 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
-def _laid_out(df: DataFrame, cluster_by, observed=None) -> DataFrame:
+def _laid_out(df: DataFrame, cluster_by, observed=None, day: str = "event_date") -> DataFrame:
     """Rows brought together by day and sorted by the cluster columns within each task.
 
     Adaptive execution splits a day that is larger than the advisory
     partition size over several tasks, and puts small days together, so the
     write makes files of about that size. The input is evaluated once.
     """
-    order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
-    rows = df.hint("rebalance", "event_date")
+    order = [day, *[c for c in cluster_by if c != day]]
+    rows = df.hint("rebalance", day)
     if observed:
         observation, columns = observed
         rows = rows.observe(observation, *columns)
     return rows.sortWithinPartitions(*order)
 
 
-def _by_day(rows: DataFrame, mode: str) -> DataFrameWriter:
+def _by_day(rows: DataFrame, mode: str, day: str = "event_date") -> DataFrameWriter:
     """A writer into day partitions, with Bloom filters on the lookup columns that ``rows`` has."""
-    writer = rows.write.mode(mode).partitionBy("event_date")
+    writer = rows.write.mode(mode).partitionBy(day)
     for column in set(LOOKUP_COLUMNS) & set(rows.columns):
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     return writer.option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the values of each row group
 
 
-def write_table(df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite", observed=None) -> None:
-    """Write a fact table partitioned by day, rows ordered by ``cluster_by`` within each day.
+def write_table(
+    df: DataFrame, path: str, cluster_by=(), mode: str = "overwrite", observed=None, day: str = "event_date"
+) -> None:
+    """Write a table partitioned by its column ``day``, rows ordered by ``cluster_by`` within each day.
 
     ``observed`` is an ``Observation`` with its aggregate columns. They are
     worked out by the tasks that write the files, after the last shuffle, so
     each stored row counts once even if an executor is lost on the way.
     """
-    _by_day(_laid_out(df, cluster_by, observed), mode).parquet(path)
+    _by_day(_laid_out(df, cluster_by, observed, day), mode, day).parquet(path)
 
 
-def overwrite_days(df: DataFrame, path: str, cluster_by=(), laid_out: bool = False) -> None:
+def overwrite_days(
+    df: DataFrame, path: str, cluster_by=(), laid_out: bool = False, observed=None, day: str = "event_date"
+) -> None:
     """Replace only the days present in ``df``; all other days stay as they are.
 
     ``laid_out`` says the rows already come from day-partitioned files in
     cluster order (a staged copy), so they are only sorted within each task
     instead of being range-partitioned again.
     """
-    order = ["event_date", *[c for c in cluster_by if c != "event_date"]]
-    rows = df.sortWithinPartitions(*order) if laid_out else _laid_out(df, cluster_by)
-    _by_day(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    order = [day, *[c for c in cluster_by if c != day]]
+    rows = df.sortWithinPartitions(*order) if laid_out else _laid_out(df, cluster_by, observed, day)
+    _by_day(rows, "overwrite", day).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def replace_days(df: DataFrame, path: str, days, cluster_by=()) -> None:
+def replace_days(df: DataFrame, path: str, days, cluster_by=(), day: str = "event_date") -> None:
     """Replace the stored rows of ``days`` by those of ``df``, which has rows of these days only.
 
     A day for which ``df`` has no rows ends up empty. Spark swaps a day's files
@@ -117,12 +121,12 @@ def replace_days(df: DataFrame, path: str, days, cluster_by=()) -> None:
     is learned during the write, not by a second look at the rows.
     """
     spark, seen = df.sparkSession, Observation()
-    overwrite_days(df.observe(seen, F.collect_set("event_date").alias("days")), path, cluster_by)
+    overwrite_days(df, path, cluster_by, observed=(seen, [F.collect_set(day).alias("days")]), day=day)
     written = set(seen.get.get("days") or [])
-    for day in sorted(set(days) - written):
-        folder = f"{path}/event_date={day}"
+    for emptied in sorted(set(days) - written):
+        folder = f"{path}/{day}={emptied}"
         if path_exists(spark, folder):
-            spark.createDataFrame([], df.drop("event_date").schema).write.mode("overwrite").parquet(folder)
+            spark.createDataFrame([], df.drop(day).schema).write.mode("overwrite").parquet(folder)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys, null_safe: bool):

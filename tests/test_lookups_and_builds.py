@@ -29,7 +29,9 @@ def test_counts_of_the_write_equal_checks_of_the_stored_tables(spark, workdir):
 
 
 def test_a_build_of_no_events_reports_nothing(spark, workdir):
-    assert build_and_check(spark, frame(spark, []), workdir).count() == 0
+    assert build_and_check(spark, frame(spark, []), f"{workdir}/none").count() == 0
+    visits = build_and_check(spark, frame(spark, [event(1, 9, 0, "u1", 1, "page_view")]), f"{workdir}/no-orders").collect()
+    assert "fct_items" not in {row.table_name for row in visits} and len(visits) == 6
 
 
 def rows_scanned(df):
