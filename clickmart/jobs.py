@@ -24,6 +24,7 @@ from clickmart.plans import (
     cube,
     customers,
     daily,
+    demand,
     journeys,
     models,
     products,
@@ -660,6 +661,12 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.item_recommendations(i.staged, i.items, i.table("item_catalog"))
 
 
+def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each catalog product expected in the next fourteen days, for reordering stock."""
+    i = Inputs(spark, data_dir)
+    return demand.item_demand_forecast(i.items, i.table("item_catalog"))
+
+
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour segments of sessions by k-means over standardised activity measures."""
     i = Inputs(spark, data_dir)
