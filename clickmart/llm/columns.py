@@ -29,6 +29,21 @@ def scratch_prefix(df: DataFrame) -> str:
     return prefix
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, and the shuffle files it took removed at once.
+
+    Otherwise these stay on the executors' disks until the driver's JVM
+    notices that nothing refers to them, which can take hours.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint()  # a query of its own, which takes up the setting
+    finally:
+        conf.set(setting, before)
+
+
 def broadcast_if_few(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """``df`` stored, and marked for broadcast if it has at most ``rows`` rows; else Spark joins it as it sees fit."""
     df = df.checkpoint()

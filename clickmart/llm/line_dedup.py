@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.config import shared_root
-from clickmart.llm.columns import NOT_SPACE, SPACE, let, scratch_prefix, words
+from clickmart.llm.columns import NOT_SPACE, SPACE, let, scratch_prefix, stored, words
 
 BLANKS = " \t\r\x0b\x0c"  # white space inside a line
 START_WORDS = 16  # of so many words in a row, the one with the smallest hash starts a run
@@ -127,15 +127,14 @@ def drop_repeated_lines(docs: DataFrame, window_lines: int = 3, window_words: in
         .select("id", "version", "w.*")
         .checkpoint()
     )
-    repeated = (
+    repeated = stored(
         places.groupBy("code")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "version", "at")).alias("kept"))
         .where("n > 1")
         .select("code", "kept")
-        .checkpoint()
     )
     from_other = ~F.struct("id", "version").eqNullSafe(F.struct("kept.id", "kept.version"))
-    covered = (
+    covered = stored(
         places.join(repeated, "code")
         .where(from_other | ((F.col("at") % 2 == 1) & (F.col("at") != F.col("kept.at"))))
         .groupBy("id", "version")
