@@ -47,8 +47,9 @@ def channel_attribution(raw: DataFrame, sessions: DataFrame, transactions: DataF
     """Credit each order's revenue to channels by first touch, last touch and linear rules.
 
     An order's path is its buyer's sessions that started at or before the
-    order's session, within ``lookback_days``. Orders meet sessions in one
-    join per buyer; the three rules are then read off the same path rows.
+    order's session, within ``lookback_days``. Time is cut into periods of
+    that length, so an order meets only its buyer's sessions of two periods,
+    however long the history; the three rules are read off the same path rows.
     """
     channels = session_channels(raw)
     visits = sessions.join(channels, _on(sessions, channels, SESSION_KEYS), "left").select(
@@ -67,12 +68,13 @@ def channel_attribution(raw: DataFrame, sessions: DataFrame, transactions: DataF
         .agg(F.max_by(F.struct("user_pseudo_id", "ga_session_id", "revenue_usd"), "revenue_usd").alias("o"))
         .select("event_date", "transaction_id", "o.user_pseudo_id", "o.ga_session_id", "o.revenue_usd")
     )
-    order = Window.partitionBy("user_pseudo_id", "event_date", "transaction_id")
-    bought_here = (F.col("visit.event_date") == F.col("event_date")) & (F.col("visit.ga_session_id") == F.col("ga_session_id"))
     started = F.col("visit.session_start_ts")
+    period = F.floor(F.unix_seconds(started) / (lookback_days * 86_400))
+    buying = visits.select("user_pseudo_id", "visit.event_date", "visit.ga_session_id", started.alias("_order_start"), period.alias("_last_period"))
+    placed = orders.join(buying, SESSION_KEYS).withColumn("_period", F.explode(F.array(F.col("_last_period") - 1, F.col("_last_period"))))
+    order = Window.partitionBy("user_pseudo_id", "event_date", "transaction_id")
     path = (
-        orders.join(visits, "user_pseudo_id")
-        .withColumn("_order_start", F.max(F.when(bought_here, started)).over(order))
+        placed.join(visits.withColumn("_period", period), ["user_pseudo_id", "_period"])
         .where(started.between(F.col("_order_start") - F.make_dt_interval(F.lit(lookback_days)), F.col("_order_start")))
         .withColumns({"_n": F.count(F.lit(1)).over(order), "_first": F.min("visit").over(order), "_last": F.max("visit").over(order)})
     )

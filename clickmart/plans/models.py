@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickmart.config import shared_root
 from clickmart.functions.dates import as_date, parse_date
 from clickmart.operators.facts import SESSION_KEYS
 from clickmart.operators.ranking import global_row_number
@@ -63,6 +64,7 @@ def session_features(staged: DataFrame, sessions: DataFrame) -> DataFrame:
         "event_timestamp",
         "engagement_time_msec",
         "page_location",
+        "ga_session_number",
     )
     cutoff = (
         ev.where(F.col("event_name").isin(*CHECKOUT_EVENTS))
@@ -76,24 +78,25 @@ def session_features(staged: DataFrame, sessions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("f_events"),
         F.max(F.coalesce(F.col("engagement_time_msec"), F.lit(0))).alias("f_engagement"),
         F.count_distinct("page_location").alias("f_pages"),
+        F.max("ga_session_number").alias("f_session_number"),
         *[F.count_if(F.col("event_name") == e).alias(f"f_{e}") for e in BROWSE_EVENTS],
     )
-    w = Window.partitionBy("user_pseudo_id").orderBy("session_start_ts", "event_date", "ga_session_id")
-    prior = Window.partitionBy("user_pseudo_id").orderBy("session_start_ts", "event_date", "ga_session_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    earlier = (
+        Window.partitionBy("user_pseudo_id")
+        .orderBy("session_start_ts", "event_date", "ga_session_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    history = sessions.select(
+    known = sessions.where(F.col("user_pseudo_id").isNotNull()).select(
         *SESSION_KEYS,
         "has_purchase",
-        F.coalesce(F.col("ga_session_number"), F.lit(0)).alias("f_session_number"),
-        F.when(F.col("user_pseudo_id").isNotNull(), F.row_number().over(w) - 1).otherwise(0).alias("f_prior_sessions"),
-        F.when(
-            F.col("user_pseudo_id").isNotNull(),
-            F.coalesce(F.sum(F.col("has_purchase").cast("int")).over(prior), F.lit(0)),
-        )
-        .otherwise(0)
-        .alias("f_prior_purchases"),
+        F.count(F.lit(1)).over(earlier).alias("f_prior_sessions"),
+        F.count_if("has_purchase").over(earlier).alias("f_prior_purchases"),
+    )
+    # Sessions without a browser id have no history; together they would be one very large group.
+    unknown = sessions.where(F.col("user_pseudo_id").isNull()).select(
+        *SESSION_KEYS, "has_purchase", F.lit(0).alias("f_prior_sessions"), F.lit(0).alias("f_prior_purchases")
     )
+    history = known.unionByName(unknown)
     return _null_safe_join(history, counts, SESSION_KEYS, "left").fillna(0)
 
 
@@ -103,7 +106,8 @@ def _feature_columns(df: DataFrame) -> list[str]:
 
 def purchase_propensity(staged: DataFrame, sessions: DataFrame, split: str | dt.date = "2025-01-01") -> DataFrame:
     """Score sessions from the split day on by their chance of purchasing; train on earlier ones."""
-    feats = session_features(staged, sessions)
+    shared_root(staged.sparkSession)
+    feats = session_features(staged, sessions).checkpoint()  # the scaler, the model and the scores all read them
     cols = _feature_columns(feats)
     logged = feats.select(
         *SESSION_KEYS,
