@@ -38,11 +38,14 @@ BROWSE_EVENTS = (
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how).drop(*[right[k] for k in keys])
+    """Join on keys that can be null, and keep those of ``left``.
+
+    The keys of ``right`` get names of their own: where it was made from
+    ``left``, dropping them by reference would drop those of ``left`` instead.
+    """
+    theirs = {k: f"_right_{k}" for k in keys}
+    same = [F.col(k).eqNullSafe(F.col(name)) for k, name in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def _probability(df: DataFrame) -> F.Column:
