@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -48,8 +48,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def _probability(df: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability"))[1]
+def _probability(model: LogisticRegressionModel) -> F.Column:
+    """The chance of label 1 for the column ``features``, from the fitted weights.
+
+    The model's own ``transform`` sends its training summary to the executors, and with
+    it the session, which cannot be sent once it has made an observation.
+    """
+    features = vector_to_array("features")
+    margin = F.lit(model.intercept)
+    for i, weight in enumerate(model.coefficients.toArray()):
+        margin = margin + features[i] * F.lit(float(weight))
+    return 1 / (1 + F.exp(-margin))
 
 
 def session_features(staged: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -123,8 +132,8 @@ def purchase_propensity(staged: DataFrame, sessions: DataFrame, split: str | dt.
     train = assembled.where(F.col("event_date") < cut)
     scaler_model = scaler.fit(train)
     model = LogisticRegression(maxIter=100, regParam=0.001).fit(scaler_model.transform(train))
-    scored = model.transform(scaler_model.transform(assembled.where(F.col("event_date") >= cut)))
-    return scored.select(*SESSION_KEYS, _probability(scored).alias("score"))
+    rest = scaler_model.transform(assembled.where(F.col("event_date") >= cut))
+    return rest.select(*SESSION_KEYS, _probability(model).alias("score"))
 
 
 def interactions(staged: DataFrame, items: DataFrame, before: str | dt.date) -> DataFrame:
@@ -341,5 +350,5 @@ def churn_risk(
     train = vec.where(F.col("last_buy") < cut)
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(train)
     model = LogisticRegression(maxIter=100, regParam=0.01).fit(scaler.transform(train))
-    scored = model.transform(scaler.transform(vec.where(F.col("last_buy") >= cut)))
-    return scored.select("user_pseudo_id", _probability(scored).alias("churn_score"))
+    rest = scaler.transform(vec.where(F.col("last_buy") >= cut))
+    return rest.select("user_pseudo_id", _probability(model).alias("churn_score"))
