@@ -282,11 +282,7 @@ def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the deduplicated events (with copy counts) as a table and report what was dropped per date."""
     i = Inputs(spark, data_dir)
-    out = config.new_work_dir(spark, "events_distinct")
-    distinct = audits.distinct_events(i.raw)
-    write_table(distinct, out, mode="errorifexists")
-    schema = distinct.schema
-    stored = spark.read.schema(schema).parquet(out)
+    stored = audits.store_distinct_events(i.raw, config.new_work_dir(spark, "events_distinct"))
     return audits.dedup_counts(stored)
 
 

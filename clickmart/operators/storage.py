@@ -103,9 +103,9 @@ def overwrite_days(
 ) -> None:
     """Replace only the days present in ``df``; all other days stay as they are.
 
-    ``laid_out`` says the rows already come from day-partitioned files in
-    cluster order (a staged copy), so they are only sorted within each task
-    instead of being range-partitioned again.
+    ``laid_out`` says the rows of a day are already together (as in a staged
+    copy, which comes from day-partitioned files), so they are only sorted
+    within each task instead of being shuffled again.
     """
     order = [day, *[c for c in cluster_by if c != day]]
     rows = df.sortWithinPartitions(*order) if laid_out else _laid_out(df, cluster_by, observed, day)

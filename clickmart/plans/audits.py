@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.dates import parse_date
 from clickmart.functions.params import LOOKED_UP_KEYS
 from clickmart.operators.facts import MERGE_KEYS
+from clickmart.operators.storage import overwrite_days
 
 
 def late_event_audit(raw: DataFrame, window_days: int = 3) -> DataFrame:
@@ -81,11 +82,19 @@ def orphan_purchases(staged: DataFrame) -> DataFrame:
 def distinct_events(raw: DataFrame) -> DataFrame:
     """One copy of each identical row (all columns, nested values included) and its copy count.
 
-    A single hash aggregate keyed by the whole row: partial aggregation folds
-    the copies inside each task before the shuffle, so a row delivered many
-    times travels once per task and becomes one row with its count.
+    Rows are spread by their time, which copies share, so they meet and are
+    already together by day for ``store_distinct_events``: whole rows are
+    shuffled once.
     """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    spread = raw.repartitionByRange("event_date", "event_timestamp")
+    return spread.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def store_distinct_events(raw: DataFrame, path: str) -> DataFrame:
+    """Write ``distinct_events`` by day into the new folder ``path`` and return them as stored."""
+    distinct = distinct_events(raw)
+    overwrite_days(distinct, path, laid_out=True)
+    return raw.sparkSession.read.schema(distinct.schema).parquet(path)
 
 
 def dedup_counts(distinct: DataFrame) -> DataFrame:
