@@ -246,6 +246,7 @@ def item_recommendations(
 
 def session_clusters(staged: DataFrame, sessions: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """Behaviour segments of sessions by k-means over standardised activity measures."""
+    shared_root(staged.sparkSession)
     ev = staged.where(F.col("ga_session_id").isNotNull()).withColumn("event_date", parse_date("event_date"))
     duration = ev.groupBy(*SESSION_KEYS).agg(
         ((F.unix_micros(F.max("event_timestamp")) - F.unix_micros(F.min("event_timestamp"))) / 1e6).alias(
@@ -264,7 +265,7 @@ def session_clusters(staged: DataFrame, sessions: DataFrame, k: int = 6, seed: i
         *[F.log1p(F.coalesce(F.col(c), F.lit(0)).cast("double")).alias(c) for c in cols],
         F.col("has_purchase").cast("double").alias("purchased"),
         F.col("is_bounced").cast("double").alias("bounced"),
-    )
+    ).checkpoint()  # the scaler, the model and the result all read them
     vec = VectorAssembler(inputCols=[*cols, "purchased", "bounced"], outputCol="raw").transform(logged)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)

@@ -4,9 +4,9 @@ from fixture_events import event, frame
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from clickmart.operators.facts import build_transactions
+from clickmart.operators.facts import build_sessions, build_transactions
 from clickmart.operators.staging import stage_events
-from clickmart.plans.models import churn_risk
+from clickmart.plans.models import churn_risk, session_clusters
 from clickmart.sources import schemas
 
 
@@ -23,3 +23,11 @@ def test_scores_in_a_session_that_has_observed_a_table(spark):
     by_browser = {r.user_pseudo_id: r.churn_score for r in scores.collect()}
     assert by_browser.keys() == {"v0", "v1"}
     assert 0 < by_browser["v0"] < by_browser["v1"] < 1  # those who spent less came back
+
+
+def test_sessions_are_measured_once_for_their_clusters(spark):
+    rows = [event(1 + n % 3, 9, n, f"u{n}", n, name) for n in range(6) for name in ("session_start", "page_view")[: 1 + n % 2]]
+    staged = stage_events(frame(spark, rows))
+    clusters = session_clusters(staged, build_sessions(staged), k=2)
+    assert "Exchange" not in clusters._jdf.queryExecution().executedPlan().toString()
+    assert len({(r.cluster, r.is_bounced) for r in clusters.collect()}) == 2 and clusters.count() == 6
