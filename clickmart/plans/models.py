@@ -7,7 +7,10 @@ events; models are Spark ML estimators trained across the cluster.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -160,6 +163,44 @@ def interactions(staged: DataFrame, items: DataFrame, before: str | dt.date) ->
     )
 
 
+def _best_products(products: list[tuple[str, list[float], float]], n: int, at_once: int = 4_000_000):
+    """A ``mapInPandas`` function giving each browser its ``n`` best of ``products`` (id, factors, bonus).
+
+    The score is the product of both factors plus the bonus; of equal scores the earlier product wins. What a browser
+    owns is left out. ``at_once`` bounds the scores held in memory.
+    """
+    ids = np.array([item for item, _, _ in products], dtype=object)
+    factors = np.array([features for _, features, _ in products], dtype="float32")
+    bonus = np.array([extra for _, _, extra in products])
+    position = {item: i for i, item in enumerate(ids)}
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, at_once // max(1, len(ids)))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                rows = batch.iloc[start : start + step]
+                scores = np.stack(rows["features"].to_numpy()).astype("float32") @ factors.T + bonus
+                for i, owned in enumerate(rows["owned"]):
+                    if owned is not None:
+                        scores[i, [position[item] for item in owned if item in position]] = -np.inf
+                last = max(0, len(ids) - n)
+                least = np.partition(scores, last, axis=1)[:, last, None]
+                row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+                score = scores[row, column]
+                order = np.lexsort((column, -score, row))
+                row, column, score = row[order], column[order], score[order]
+                rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+                top = rank <= n
+                yield pd.DataFrame({
+                    "user_pseudo_id": rows["user_pseudo_id"].to_numpy()[row[top]],
+                    "rank": rank[top].astype("int32"),
+                    "item_id": ids[column[top]],
+                    "score": score[top],
+                })
+
+    return best
+
+
 def item_recommendations(
     staged: DataFrame,
     items: DataFrame,
@@ -177,10 +218,13 @@ def item_recommendations(
     ``popularity_weight`` so that sparse browsers still see what sells.
     Every catalog product is scored for every browser (the catalog is a
     fixed, small table), so the top ``n`` after dropping what the browser
-    already bought is exact, not a truncated candidate list. Browsers and
+    already bought is exact, not a truncated candidate list. Scores are worked
+    out and ranked where a browser's factors lie, so only its best ``n`` leave the task. Browsers and
     products get dense integer ids from a distributed global rank.
     """
-    inter = interactions(staged, items, before).join(catalog.select("item_id"), "item_id")
+    shared_root(staged.sparkSession)  # makes sure a reliable checkpoint folder is set
+    seen = interactions(staged, items, before).checkpoint()
+    inter = seen.join(catalog.select("item_id"), "item_id")
     users = global_row_number(inter.select("user_pseudo_id").distinct(), [F.col("user_pseudo_id")], "uid")
     products = global_row_number(catalog.select("item_id").distinct(), [F.col("item_id")], "iid")
     data = inter.join(users, "user_pseudo_id").join(products, "item_id").select(
@@ -199,31 +243,28 @@ def item_recommendations(
         seed=7,
     )
     model = als.fit(data)
-    owned = data.where(F.col("bought") == 1).select("uid", "iid").distinct()
-    buyers = owned.groupBy("iid").agg(F.count(F.lit(1)).alias("_buyers"))
+    bought = data.where(F.col("bought") == 1)
+    buyers = bought.groupBy("iid").agg(F.count(F.lit(1)).alias("_buyers"))
     # One row per catalog product: the maximum is a small single-task window.
     prior = buyers.select(
         "iid", (F.log1p("_buyers") / F.log1p(F.max("_buyers").over(Window.partitionBy()))).alias("_prior")
     )
-    catalog_size = products.count()
-    scored = (
-        model.recommendForAllUsers(catalog_size)
-        .select("uid", F.explode("recommendations").alias("r"))
-        .select("uid", F.col("r.iid").alias("iid"), F.col("r.rating").alias("rating"))
-        .join(owned, ["uid", "iid"], "left_anti")
-        .join(F.broadcast(prior), "iid", "left")
-        .withColumn("score", F.col("rating") + F.lit(popularity_weight) * F.coalesce(F.col("_prior"), F.lit(0.0)))
+    # As many rows as the catalog has; every scoring task gets them.
+    scored = model.itemFactors.join(products, F.col("id") == F.col("iid")).join(prior, "iid", "left").select(
+        "item_id", "features", (F.lit(popularity_weight) * F.coalesce("_prior", F.lit(0.0))).alias("bonus")
+    ).orderBy("iid").collect()
+    browsers = (
+        model.userFactors.join(users, F.col("id") == F.col("uid"))
+        .join(bought.groupBy("user_pseudo_id").agg(F.collect_set("item_id").alias("owned")), "user_pseudo_id", "left")
+        .select("user_pseudo_id", "features", "owned")
     )
-    w = Window.partitionBy("uid").orderBy(F.col("score").desc(), "iid")
-    top = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    warm = top.join(users, "uid").join(products, "iid").select(
-        "user_pseudo_id", "rank", "item_id", F.col("score").cast("double").alias("score")
+    warm = browsers.mapInPandas(
+        _best_products([tuple(row) for row in scored], n), "user_pseudo_id string, rank int, item_id string, score double"
     )
     # Browsers whose interactions touch no catalog product have no factors and
     # have bought nothing from the catalog: they get the best-selling products.
     cold = (
-        interactions(staged, items, before)
-        .select("user_pseudo_id")
+        seen.select("user_pseudo_id")
         .distinct()
         .join(users.select("user_pseudo_id"), "user_pseudo_id", "left_anti")
     )

@@ -1,12 +1,13 @@
 """Scores of fitted models on made-up events."""
 
+import pandas as pd
 from fixture_events import event, frame
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickmart.operators.facts import build_sessions, build_transactions
 from clickmart.operators.staging import stage_events
-from clickmart.plans.models import churn_risk, session_clusters
+from clickmart.plans.models import _best_products, churn_risk, session_clusters
 from clickmart.sources import schemas
 
 
@@ -31,3 +32,17 @@ def test_sessions_are_measured_once_for_their_clusters(spark):
     clusters = session_clusters(staged, build_sessions(staged), k=2)
     assert "Exchange" not in clusters._jdf.queryExecution().executedPlan().toString()
     assert len({(r.cluster, r.is_bounced) for r in clusters.collect()}) == 2 and clusters.count() == 6
+
+
+def test_each_browser_gets_its_best_products_in_order():
+    products = [("a", [1.0, 0.0], 0.0), ("b", [0.0, 1.0], 0.5), ("c", [1.0, 0.0], 0.0), ("d", [0.0, 0.0], 0.25)]
+    browsers = pd.DataFrame({
+        "user_pseudo_id": ["u1", "u2", "u3"],
+        "features": [[1.0, 0.0], [1.0, 1.0], [0.0, 0.0]],
+        "owned": [None, ["b", "gone"], ["a", "b", "c"]],
+    })
+    for at_once in (1, 100):  # one browser at a time, and all together
+        found = pd.concat(_best_products(products, 2, at_once)(iter([browsers])))
+        assert [tuple(row) for row in found.itertuples(index=False)] == [
+            ("u1", 1, "a", 1.0), ("u1", 2, "c", 1.0), ("u2", 1, "a", 1.0), ("u2", 2, "c", 1.0), ("u3", 1, "d", 0.25),
+        ]
