@@ -9,7 +9,7 @@ from clickmart.functions.dates import as_date
 from clickmart.operators.refresh import FACT_TABLES, table_location
 from clickmart.operators.repair import rebuild_days, rows_per_day
 from clickmart.operators.staging import stage_events
-from clickmart.operators.storage import replace_days, write_table
+from clickmart.operators.storage import replace_days, write_as_read
 from clickmart.sources.readers import TABLE_SCHEMAS, read_mart
 
 DAY_COLUMNS = {"web_events": "event_date", "user_snapshots": "occurrence_date"}
@@ -18,7 +18,7 @@ REPORT_SCHEMA = "table_name string, data_date date, rows_before bigint, rows_aft
 
 def store_source(df: DataFrame, root: str, table: str) -> None:
     """Store events or profiles by day below ``root``, where ``erase_customers`` expects them."""
-    write_table(df, table_location(root, table), day=DAY_COLUMNS[table])
+    write_as_read(df, table_location(root, table), DAY_COLUMNS[table])
 
 
 def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -27,8 +27,11 @@ def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _marked(rows: DataFrame, browsers: DataFrame, requested: Column) -> DataFrame:
-    """``rows`` with ``asked`` (the customer made a request) and ``erased`` (so it is, or the browser is one of theirs)."""
-    theirs = browsers.select(F.col("user_pseudo_id").alias("_browser"))
+    """``rows`` with ``asked`` (the customer made a request) and ``erased`` (so it is, or the browser is one of theirs).
+
+    The browsers of the requests are few beside the events, which are therefore not shuffled to meet them.
+    """
+    theirs = F.broadcast(browsers.select(F.col("user_pseudo_id").alias("_browser")))
     asked = F.coalesce(requested, F.lit(False))
     return (
         rows.join(theirs, F.col("user_pseudo_id") == F.col("_browser"), "left")
@@ -68,7 +71,7 @@ def erase_customers(spark: SparkSession, root: str, requested: Column) -> DataFr
         day, days = DAY_COLUMNS[table], list(lost[table])
         if days:
             kept = marked[table].where(F.col(day).isin(days) & stays).select(*stored[table].columns)
-            replace_days(kept, table_location(root, table), days, day=day)
+            replace_days(kept, table_location(root, table), days, day=day, as_read=True)
             spark.catalog.refreshByPath(table_location(root, table))
 
     texts = list(lost["web_events"])

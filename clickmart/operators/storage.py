@@ -112,16 +112,37 @@ def overwrite_days(
     _by_day(rows, "overwrite", day).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def replace_days(df: DataFrame, path: str, days, cluster_by=(), day: str = "event_date") -> None:
+def write_as_read(df: DataFrame, path: str, day: str = "event_date", mode: str = "overwrite", replace: bool = False) -> None:
+    """Write wide rows into day partitions from the tasks that read them, neither shuffled nor sorted.
+
+    Nested events take many times more room in a shuffle or a sort than in
+    their files. Each task keeps a file open for every day it meets, so a day gets as many files as
+    tasks that have rows of it. With ``replace``, days that ``df`` lacks stay as they are.
+    """
+    spark, setting = df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "400")  # a task that meets more days sorts the rest of its rows
+    try:
+        df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if replace else "static").partitionBy(day).parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def replace_days(df: DataFrame, path: str, days, cluster_by=(), day: str = "event_date", as_read: bool = False) -> None:
     """Replace the stored rows of ``days`` by those of ``df``, which has rows of these days only.
 
     A day for which ``df`` has no rows ends up empty. Spark swaps a day's files
     when all of them are written, and repeating the call gives the same
     tables, so a call that failed is simply made again. Which days came out
-    is learned during the write, not by a second look at the rows.
+    is learned during the write, not by a second look at the rows. ``as_read``
+    writes by ``write_as_read``, for wide rows that come from files of their day.
     """
     spark, seen = df.sparkSession, Observation()
-    overwrite_days(df, path, cluster_by, observed=(seen, [F.collect_set(day).alias("days")]), day=day)
+    found = F.collect_set(day).alias("days")
+    if as_read:
+        write_as_read(df.observe(seen, found), path, day, replace=True)
+    else:
+        overwrite_days(df, path, cluster_by, observed=(seen, [found]), day=day)
     written = set(seen.get.get("days") or [])
     for emptied in sorted(set(days) - written):
         folder = f"{path}/{day}={emptied}"
