@@ -27,6 +27,26 @@ FUNNEL_STEPS = (
     "purchase",
 )
 
+# The staged columns that the fact tables are built from.
+FACT_INPUTS = [
+    "event_date",
+    "event_timestamp",
+    "event_name",
+    "user_pseudo_id",
+    "ga_session_id",
+    "ga_session_number",
+    "engagement_time_msec",
+    "session_engaged",
+    "transaction_id",
+    "revenue_usd",
+    "total_item_quantity",
+    "items",
+    "device_category",
+    "country",
+    "traffic_source",
+    "traffic_medium",
+]
+
 # Merge key and within-day sort columns of each stored table.
 MERGE_KEYS = {
     "fct_sessions": ["event_date", "user_pseudo_id", "ga_session_id"],

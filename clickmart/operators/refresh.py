@@ -90,11 +90,13 @@ def daily_from_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(
-    spark: SparkSession, raw: DataFrame, root: str, delivered_by=None, tables=FACT_TABLES, observed=None
+    spark: SparkSession, raw: DataFrame, root: str, delivered_by=None, tables=FACT_TABLES, observed=None, stage=stage_events
 ) -> DataFrame:
     """Rebuild the fact tables under ``root`` from every event and report rows per day.
 
     ``observed`` may map tables to what ``write_table`` is to observe of them.
+    ``stage`` turns raw events into the staged ones that the tables are built
+    from; a build that leaves some events out passes its own.
 
     Returns ``(table_name, event_date, row_count)`` read back from storage.
     The last delivery day is noted, so that ``repair.repair_late_days`` knows
@@ -103,7 +105,7 @@ def full_refresh(
     run = open_run(spark, root, "rebuild", resume=False)
     raw = delivered(raw, delivered_by)
     last = raw.agg(F.max("export_date")).first()[0]
-    staged = stage_events(raw)
+    staged = stage(raw)
     for table in tables:
         rebuild(spark, staged, root, table, (observed or {}).get(table))
     if set(tables) == set(FACT_TABLES):

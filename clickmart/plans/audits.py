@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.dates import parse_date
 from clickmart.functions.params import LOOKED_UP_KEYS
-from clickmart.operators.facts import MERGE_KEYS
+from clickmart.operators.facts import FACT_INPUTS, MERGE_KEYS
+from clickmart.operators.staging import staged_columns
 from clickmart.operators.storage import overwrite_days
 
 
@@ -97,6 +98,22 @@ def store_distinct_events(raw: DataFrame, path: str) -> DataFrame:
     return raw.sparkSession.read.schema(distinct.schema).parquet(path)
 
 
+def store_distinct_staged(raw: DataFrame, crawlers: DataFrame, path: str) -> DataFrame:
+    """Stage one copy of each identical row, without the browsers of ``crawlers``, and store what the fact tables read.
+
+    Rows are known by a SHA-256 fingerprint of all their columns, nested
+    values included, so whole events need not be shuffled to find their copies.
+    """
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)).alias("fingerprint")
+    rows = raw.select(*staged_columns(), fingerprint).select(*FACT_INPUTS, "fingerprint")
+    # Spread first: rows that differ would only fill the memory of an aggregate before the shuffle.
+    # A browser's day stays together, so that its sessions are short work later.
+    distinct = rows.repartition("event_date", "user_pseudo_id").distinct().drop("fingerprint")
+    kept = distinct.join(crawlers.select("user_pseudo_id"), "user_pseudo_id", "left_anti").select(*FACT_INPUTS)
+    kept.write.parquet(path)
+    return raw.sparkSession.read.schema(kept.schema).parquet(path)
+
+
 def dedup_counts(distinct: DataFrame) -> DataFrame:
     """Per event date: rows in, distinct rows, duplicates and purchases among them.
 
