@@ -26,7 +26,7 @@ def _bag(params: str | Column) -> Column:
     return F.col(params) if isinstance(params, str) else params
 
 
-def key_count(key: str, params: str | Column = "event_params") -> Column:
+def key_count(key: str | Column, params: str | Column = "event_params") -> Column:
     """How many entries of the bag carry ``key`` (NULL for a NULL bag)."""
     keys = _bag(params).getField("key")
     return F.size(keys) - F.size(F.array_remove(keys, F.lit(key)))
