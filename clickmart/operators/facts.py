@@ -69,8 +69,11 @@ def _any(pred) -> F.Column:
     return F.coalesce(F.bool_or(pred), F.lit(False))
 
 
-def build_sessions(staged: DataFrame) -> DataFrame:
-    """One row per (date, browser, session id); a midnight-crossing visit gives two."""
+def build_sessions(staged: DataFrame, *more) -> DataFrame:
+    """One row per (date, browser, session id); a midnight-crossing visit gives two.
+
+    ``more`` are further aggregates to work out in the same pass.
+    """
     name = F.col("event_name")
     return (
         staged.where(F.col("ga_session_id").isNotNull())
@@ -89,10 +92,29 @@ def build_sessions(staged: DataFrame) -> DataFrame:
             F.min("event_timestamp").alias("session_start_ts"),
             (~_any(name != "session_start")).alias("is_bounced"),
             _any(name == "purchase").alias("has_purchase"),
+            *more,
         )
     )
 
 
+def join_session_parts(parts: DataFrame) -> DataFrame:
+    """Whole sessions from rows that ``build_sessions`` gave for parts of their events.
+
+    Each part also has ``names``, its set of event names, since numbers of
+    different names can't be added up.
+    """
+    largest = ["max_engagement_time_msec", "is_engaged", "country", "device_category", "traffic_source", "traffic_medium"]
+    return parts.groupBy(*SESSION_KEYS).agg(
+        F.max("ga_session_number").alias("ga_session_number"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("names")))).cast("long").alias("unique_event_types"),
+        F.sum("total_events").alias("total_events"),
+        *[F.max(c).alias(c) for c in largest],
+        F.min("session_start_ts").alias("session_start_ts"),
+        F.bool_and("is_bounced").alias("is_bounced"),
+        F.bool_or("has_purchase").alias("has_purchase"),
+    )
+
+
 def build_transactions(staged: DataFrame) -> DataFrame:
     """One row per purchase event with an order id and revenue; repeats are kept."""
     return staged.where(
